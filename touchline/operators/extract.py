@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.functions import html as html_tree
 from touchline.functions.html import Node, first_text, parse
@@ -37,8 +38,16 @@ STAT_AWAY = "wcl-awayValue_rQvxs"
 
 RESULTS_SCHEMA = struct(PAGE_SPEC + ", pos int, home_team string, away_team string, "
                         "home_score_text string, away_score_text string, link string")
-STATS_SCHEMA = struct(PAGE_SPEC + ", pos int, label string, home_value string, away_value string")
-STANDINGS_SCHEMA = struct(PAGE_SPEC + ", pos int, rank_text string, team_name string, cells array<string>")
+BLOCK_TYPE = T.ArrayType(T.StructType([
+    T.StructField("pos", T.IntegerType()), T.StructField("label", T.StringType()),
+    T.StructField("home_value", T.StringType()), T.StructField("away_value", T.StringType())]))
+TABLE_ROW_TYPE = T.ArrayType(T.StructType([
+    T.StructField("pos", T.IntegerType()), T.StructField("rank_text", T.StringType()),
+    T.StructField("team_name", T.StringType()), T.StructField("cells", T.ArrayType(T.StringType()))]))
+STATS_SCHEMA = T.StructType(struct(PAGE_SPEC + ", has_label boolean").fields
+                            + [T.StructField("blocks", BLOCK_TYPE)])
+STANDINGS_SCHEMA = T.StructType(struct(PAGE_SPEC + ", has_html boolean, has_body boolean").fields
+                                + [T.StructField("rows", TABLE_ROW_TYPE)])
 VALUES_SCHEMA = struct(PAGE_SPEC + ", pos int, n_cells int, team string, age_text string, "
                        "avg_value_text string, total_value_text string")
 PROBE_SCHEMA = struct(PAGE_SPEC + ", kind string, reason string")
@@ -64,34 +73,33 @@ def results_rows(root: Node) -> list[dict]:
     return out
 
 
-def stats_rows(root: Node) -> list[dict]:
-    """Usable statistics blocks; a page that has a label element but no usable block
-    gives one marker row with NULL ``pos``; a page without any label gives none."""
-    if root.find(cls=STAT_LABEL) is None:
-        return []
-    out = []
+def stats_page(root: Node) -> dict:
+    """Whether the page has any label element, and its usable statistics blocks (a
+    block lacking its label or either value is skipped but still counts in ``pos``)."""
+    blocks = []
     for pos, block in enumerate(root.find_all(attr=STAT_BLOCK), start=1):
         label = first_text(block, cls=STAT_LABEL)
         home = first_text(block, cls=STAT_HOME)
         away = first_text(block, cls=STAT_AWAY)
         if label is not None and home is not None and away is not None:
-            out.append({"pos": pos, "label": label, "home_value": home, "away_value": away})
-    return out or [{"pos": None, "label": None, "home_value": None, "away_value": None}]
+            blocks.append({"pos": pos, "label": label, "home_value": home, "away_value": away})
+    return {"has_label": root.find(cls=STAT_LABEL) is not None, "blocks": blocks}
 
 
-def standings_rows(root: Node) -> list[dict]:
+def standings_page(root: Node) -> dict:
+    """Rows of the first ``div.ui-table__body``: rank text, club name, value cells."""
     body = root.find(tag="div", cls="ui-table__body")
     if body is None:
-        return []
-    out = []
+        return {"has_body": False, "rows": []}
+    rows = []
     for pos, row in enumerate(body.find_all(tag="div", cls="ui-table__row"), start=1):
-        out.append({
+        rows.append({
             "pos": pos,
             "rank_text": first_text(row, tag="div", cls="tableCellRank"),
             "team_name": first_text(row, tag="a", cls="tableCellParticipant__name"),
             "cells": [c.text() for c in row.find_all(tag="span", cls="table__cell--value")],
         })
-    return out
+    return {"has_body": True, "rows": rows}
 
 
 def values_rows(root: Node) -> list[dict]:
@@ -105,7 +113,8 @@ def values_rows(root: Node) -> list[dict]:
         row = {"pos": pos, "n_cells": len(cells), "team": None, "age_text": None,
                "avg_value_text": None, "total_value_text": None}
         if len(cells) >= 7:
-            row.update(team=first_text(cells[1], tag="a") if cells[1].find(tag="a") else "UNKNOWN",
+            link = cells[1].find(tag="a")
+            row.update(team="UNKNOWN" if link is None else link.text(),
                        age_text=cells[3].text(), avg_value_text=cells[5].text(),
                        total_value_text=cells[6].text())
         out.append(row)
@@ -143,24 +152,50 @@ def _page_rows(rows_of, schema):
     return run
 
 
+def _per_page(page_of, schema, empty: dict):
+    """One output row per page; pages with NULL or empty html get ``empty``."""
+    names = [f.name for f in schema.fields]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for page in pdf.itertuples(index=False):
+                meta = {"page_id": page.page_id, "league": page.league, "season": page.season,
+                        "fetched_at": page.fetched_at, "url": page.url}
+                usable = isinstance(page.html, str) and bool(page.html)
+                out.append({**meta, **(page_of(parse(page.html)) if usable else empty),
+                            "has_html": usable})
+            yield pd.DataFrame(out, columns=names)
+
+    return run
+
+
 def _extract(pages: DataFrame, kind: str, rows_of, schema) -> DataFrame:
     source = pages.filter(F.col("kind") == kind).select(*PAGE_COLUMNS)
     return source.mapInPandas(_page_rows(rows_of, schema), schema)
 
 
 def extract_results(pages: DataFrame) -> DataFrame:
+    """One row per ``.event__match`` element of results pages, raw text."""
     return _extract(pages, "results", results_rows, RESULTS_SCHEMA)
 
 
-def extract_stat_blocks(pages: DataFrame) -> DataFrame:
-    return _extract(pages, "stats", stats_rows, STATS_SCHEMA)
+def extract_stat_pages(pages: DataFrame) -> DataFrame:
+    """One row per statistics page: ``has_label`` and its usable blocks."""
+    source = pages.filter(F.col("kind") == "stats").select(*PAGE_COLUMNS)
+    return source.mapInPandas(_per_page(stats_page, STATS_SCHEMA, {"has_label": False, "blocks": []}),
+                              STATS_SCHEMA)
 
 
-def extract_standings(pages: DataFrame) -> DataFrame:
-    return _extract(pages, "standings", standings_rows, STANDINGS_SCHEMA)
+def extract_standings_pages(pages: DataFrame) -> DataFrame:
+    """One row per league-table page: ``has_html``, ``has_body`` and its raw rows."""
+    source = pages.filter(F.col("kind") == "standings").select(*PAGE_COLUMNS)
+    return source.mapInPandas(
+        _per_page(standings_page, STANDINGS_SCHEMA, {"has_body": False, "rows": []}), STANDINGS_SCHEMA)
 
 
 def extract_market_values(pages: DataFrame) -> DataFrame:
+    """One row per direct ``tr`` of the first ``table.items`` body, raw text."""
     return _extract(pages, "values", values_rows, VALUES_SCHEMA)
 
 

@@ -14,7 +14,7 @@ from touchline.functions.text import (
     INTEGER_RE, decimal_comma, decimal_or_null, int_or_null, link_match_id, money_millions,
     stats_match_id)
 from touchline.operators.extract import (
-    extract_market_values, extract_results, extract_standings, extract_stat_blocks, probe_pages)
+    extract_market_values, extract_results, extract_standings_pages, extract_stat_pages, probe_pages)
 from touchline.operators.matches import league_table
 from touchline.operators.standings import split_goals
 
@@ -109,24 +109,34 @@ def current_season_table(rpm: DataFrame) -> DataFrame:
 
 def stat_blocks(pages: DataFrame) -> DataFrame:
     """Every usable statistics block as label and value text."""
-    raw = extract_stat_blocks(pages).filter(F.col("pos").isNotNull())
-    return raw.select(*META[:3], stats_match_id(F.col("url")).alias("match_id"), "fetched_at",
-                      "pos", "label", "home_value", "away_value").dropDuplicates(["page_id", "pos"])
+    raw = extract_stat_pages(pages).select(
+        "page_id", "league", "season", stats_match_id(F.col("url")).alias("match_id"), "fetched_at",
+        F.inline("blocks"))
+    return raw.dropDuplicates(["page_id", "pos"])
+
+
+def page_pivot(stat_pages: DataFrame) -> DataFrame:
+    """Page-local pivot of extracted statistics pages: for each wanted label, the home
+    and away text of its last block on the page (blocks are in document order).
+
+    Needs no grouping, so it runs unchanged on a stream of pages."""
+    def labelled(label: str):
+        return lambda b: b["label"] == F.lit(label)
+
+    cols = []
+    for label, stem in WANTED_STATS:
+        hits = F.filter("blocks", labelled(label))
+        last = F.get(hits, F.size(hits) - 1)
+        cols += [last["home_value"].alias(f"{stem}_home"), last["away_value"].alias(f"{stem}_away")]
+    return stat_pages.filter(F.col("has_label")).select(
+        "page_id", "league", "season", stats_match_id(F.col("url")).alias("match_id"), "fetched_at",
+        *cols)
 
 
 def match_stat_pivot(pages: DataFrame) -> DataFrame:
     """The seven wanted statistics of every page with a label element, as home/away
     text; a repeated label keeps its last block."""
-    raw = extract_stat_blocks(pages)
-    aggs = []
-    for label, stem in WANTED_STATS:
-        aggs.append(F.max_by(F.struct(F.col("home_value").alias("h"), F.col("away_value").alias("a")),
-                             F.when(F.col("label") == label, F.col("pos"))).alias(stem))
-    grouped = raw.groupBy("page_id", "league", "season", "url", "fetched_at").agg(*aggs)
-    return grouped.select(
-        "page_id", "league", "season", stats_match_id(F.col("url")).alias("match_id"), "fetched_at",
-        *[F.col(f"{stem}.{k}").alias(f"{stem}_{side}") for _, stem in WANTED_STATS
-          for k, side in (("h", "home"), ("a", "away"))])
+    return page_pivot(extract_stat_pages(pages)).dropDuplicates(["page_id"])
 
 
 def typed_stats(pivot: DataFrame) -> DataFrame:
@@ -195,59 +205,65 @@ def page_matches(pages: DataFrame) -> DataFrame:
 
 def standings_page_rows(pages: DataFrame) -> DataFrame:
     """Raw rows of stored league-table pages."""
-    raw = extract_standings(pages)
+    raw = extract_standings_pages(pages).select(*META, F.inline("rows"))
     return raw.select(*META, "pos", "rank_text", "team_name", "cells").dropDuplicates(["page_id", "pos"])
 
 
 STANDING_CELLS = ("matches_played", "wins", "draws", "losses", "goals", "goal_difference", "points")
+STANDING_INTS = tuple(n for n in STANDING_CELLS if n != "goals")
 
 
-def _typed_standing_row(rows: DataFrame) -> DataFrame:
-    cells = {name: F.get(F.col("cells"), i) for i, name in enumerate(STANDING_CELLS)}
+def _typed_table_row(r: Column) -> Column:
+    """Type one raw table row; ``bad`` marks a row that rejects its page."""
+    cells = {name: F.get(r["cells"], i) for i, name in enumerate(STANDING_CELLS)}
     gf, ga = split_goals(cells["goals"])
-    rank = int_or_null(F.regexp_replace(F.col("rank_text"), r"\.$", ""))
-    typed = rows.select(
-        *META, "pos", "team_name", rank.alias("rank"),
-        *[int_or_null(cells[n]).alias(n) for n in STANDING_CELLS if n != "goals"],
-        gf.alias("goals_for"), ga.alias("goals_against"), cells["goals"].alias("goals_raw"),
-        F.size("cells").alias("_n"), F.col("rank_text"))
-    bad = (F.col("rank_text").isNull() | F.col("team_name").isNull() | (F.col("_n") < 7)
-           | F.col("rank").isNull() | F.col("goals_for").isNull() | F.col("goals_against").isNull())
-    for n in STANDING_CELLS:
-        if n != "goals":
-            bad = bad | F.col(n).isNull()
-    return typed.withColumn("_bad", bad)
+    rank = int_or_null(F.regexp_replace(r["rank_text"], r"[.]$", ""))
+    ints = {n: int_or_null(cells[n]) for n in STANDING_INTS}
+    bad = (r["rank_text"].isNull() | r["team_name"].isNull() | (F.size(r["cells"]) < 7)
+           | rank.isNull() | gf.isNull() | ga.isNull())
+    for v in ints.values():
+        bad = bad | v.isNull()
+    return F.struct(r["pos"].alias("pos"), rank.alias("rank"), r["team_name"].alias("team_name"),
+                    *[ints[n].alias(n) for n in STANDING_INTS],
+                    gf.alias("goals_for"), ga.alias("goals_against"),
+                    cells["goals"].alias("goals_raw"), bad.alias("bad"))
+
+
+def standings_page_verdict(table_pages: DataFrame) -> DataFrame:
+    """Page-local verdict of extracted league-table pages: NULL reason if accepted,
+    else ``no_html``, ``no_table`` or ``bad_row`` with the first bad ``pos``; plus the
+    typed rows. Needs no grouping, so it runs unchanged on a stream of pages."""
+    typed = F.transform("rows", _typed_table_row)
+    bad_pos = F.array_min(F.transform(F.filter(typed, lambda t: t["bad"]), lambda t: t["pos"]))
+    reason = (F.when(~F.col("has_html"), "no_html")
+              .when(F.size("rows") == 0, "no_table")
+              .when(bad_pos.isNotNull(), "bad_row"))
+    return table_pages.select(*META, reason.alias("reason"),
+                              F.when(reason == "bad_row", bad_pos).cast("int").alias("bad_pos"),
+                              typed.alias("typed"))
+
+
+def accepted_rows(verdicts: DataFrame) -> DataFrame:
+    """Typed rows of accepted pages, page_id and fetched_at kept."""
+    rows = verdicts.filter(F.col("reason").isNull()).select(*META, F.inline("typed"))
+    return rows.select("page_id", "fetched_at", "league", "season", "rank", "team_name",
+                       "matches_played", "wins", "draws", "losses", "goals_for", "goals_against",
+                       "goal_difference", "points", "goals_raw", "pos")
 
 
 def standings_page_verdicts(pages: DataFrame) -> DataFrame:
-    """Per distinct standings page: NULL reason if accepted, else why and where."""
-    std = pages.filter(F.col("kind") == "standings")
-    meta = (std.groupBy("page_id").agg(
-        F.first("league").alias("league"), F.first("season").alias("season"),
-        F.first("fetched_at").alias("fetched_at"),
-        F.max(F.coalesce(F.length("html"), F.lit(0))).alias("_len")))
-    rows = _typed_standing_row(standings_page_rows(pages))
-    per_page = rows.groupBy("page_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(F.when(F.col("_bad"), F.col("pos"))).alias("bad_pos"))
-    j = meta.join(per_page, "page_id", "left")
-    reason = (F.when(F.col("_len") == 0, "no_html")
-              .when(F.col("_rows").isNull(), "no_table")
-              .when(F.col("bad_pos").isNotNull(), "bad_row"))
-    return j.select("page_id", "league", "season", "fetched_at", reason.alias("reason"),
-                    F.when(reason == "bad_row", F.col("bad_pos")).cast("int").alias("bad_pos"))
+    return standings_page_verdict(extract_standings_pages(pages)).dropDuplicates(["page_id"])
 
 
 def standings_page_rejects(pages: DataFrame) -> DataFrame:
-    return standings_page_verdicts(pages).filter(F.col("reason").isNotNull())
+    """League-table pages rejected as a whole, each page once."""
+    return standings_page_verdicts(pages).filter(F.col("reason").isNotNull()).select(
+        "page_id", "league", "season", "fetched_at", "reason", "bad_pos")
 
 
 def accepted_standings(pages: DataFrame) -> DataFrame:
-    """Typed rows of every accepted standings page, page_id and fetched_at kept."""
-    ok = standings_page_verdicts(pages).filter(F.col("reason").isNull()).select("page_id")
-    rows = _typed_standing_row(standings_page_rows(pages)).join(ok, "page_id", "left_semi")
-    return rows.select("page_id", "fetched_at", "league", "season", "rank", "team_name",
-                       "matches_played", "wins", "draws", "losses", "goals_for", "goals_against",
-                       "goal_difference", "points", "goals_raw")
+    """Typed rows of every accepted standings page, each page once."""
+    return accepted_rows(standings_page_verdicts(pages)).drop("pos")
 
 
 # ---- squad-value pages ---------------------------------------------------------------
