@@ -41,9 +41,9 @@ def latest_order() -> Column:
 
 # ---- results lists ---------------------------------------------------------------
 
-def results_page_matches(pages: DataFrame) -> DataFrame:
-    """Every complete match element of stored results pages, scores as integers."""
-    raw = extract_results(pages)
+def typed_results(raw: DataFrame) -> DataFrame:
+    """Complete match elements of extracted results rows, scores as integers.
+    Row-local, so it runs unchanged on a stream of pages."""
     ok = (F.col("home_team").isNotNull() & F.col("away_team").isNotNull() & F.col("link").isNotNull()
           & F.col("home_score_text").rlike(INTEGER_RE) & F.col("away_score_text").rlike(INTEGER_RE))
     typed = raw.filter(ok).select(
@@ -51,8 +51,12 @@ def results_page_matches(pages: DataFrame) -> DataFrame:
         int_or_null(F.col("home_score_text")).alias("home_score"),
         int_or_null(F.col("away_score_text")).alias("away_score"),
         "link", link_match_id(F.col("link")).alias("match_id"))
-    return typed.filter(F.col("home_score").isNotNull() & F.col("away_score").isNotNull()) \
-        .dropDuplicates(["page_id", "pos"])
+    return typed.filter(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+
+
+def results_page_matches(pages: DataFrame) -> DataFrame:
+    """Every complete match element of stored results pages, each page once."""
+    return typed_results(extract_results(pages)).dropDuplicates(["page_id", "pos"])
 
 
 STATS_URL_PREFIX = "https://wyniki.example.test/mecz/pilka-nozna/"
