@@ -11,14 +11,10 @@ from touchline.plans import ingest
 from touchline.sources.tables import read_table, scan_table, to_stored_layout
 from touchline.sources.schemas import MATCH_STATS
 from touchline.streaming import pages as sp
+from touchline.streaming.pages_sql import PAGE_FETCH_WINDOWS_SQL
 from tests.oracle import assert_same
 
-FETCH_WINDOWS_SQL = """
-SELECT league, kind, date_trunc('hour', fetched_at) AS window_start,
-  date_trunc('hour', fetched_at) + INTERVAL 1 HOUR AS window_end,
-  CAST(COUNT(*) AS BIGINT) AS pages, CAST(SUM(COALESCE(length(html), 0)) AS BIGINT) AS html_chars
-FROM (SELECT DISTINCT page_id, league, kind, fetched_at, html FROM web_pages)
-GROUP BY league, kind, date_trunc('hour', fetched_at)"""
+FETCH_WINDOWS_SQL = PAGE_FETCH_WINDOWS_SQL
 
 
 def land(spark, root, folder, parts=4):
