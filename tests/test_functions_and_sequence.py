@@ -68,25 +68,29 @@ def _skewed_rows(n=3000, seed=7):
     return rows
 
 
-def test_exact_position_matches_window(spark):
+@pytest.mark.parametrize("spacing", ["quantile", "width"])
+def test_exact_position_matches_window(spark, spacing):
     df = spark.createDataFrame(_skewed_rows(), "k int, o long, v int, flag boolean").repartition(7)
-    got = exact_position(df, ["k"], "o", name="pos", buckets=8)
+    got = exact_position(df, ["k"], "o", name="pos", buckets=8, spacing=spacing)
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy("o")))
     assert _rows(got, "k", "o", "pos") == _rows(want, "k", "o", "pos")
 
 
-def test_global_position_and_running_aggregates(spark):
+@pytest.mark.parametrize("spacing", ["quantile", "width"])
+def test_global_position_and_running_aggregates(spark, spacing):
     df = spark.createDataFrame(_skewed_rows(), "k int, o long, v int, flag boolean").repartition(5)
-    got = exact_position(df, [], "o", name="pos", buckets=16)
+    got = exact_position(df, [], "o", name="pos", buckets=16, spacing=spacing)
     want = df.withColumn("pos", F.row_number().over(Window.orderBy("o")))
     assert _rows(got, "o", "pos") == _rows(want, "o", "pos")
 
-    run_sum = running_aggregate(df, ["k"], "o", F.when(F.col("flag"), 1).otherwise(0), "sum", "s", buckets=8)
+    run_sum = running_aggregate(df, ["k"], "o", F.when(F.col("flag"), 1).otherwise(0), "sum", "s", buckets=8,
+                                spacing=spacing)
     w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
     want_sum = df.withColumn("s", F.sum(F.when(F.col("flag"), 1).otherwise(0)).over(w))
     assert _rows(run_sum, "o", "s") == _rows(want_sum, "o", "s")
 
-    run_max = running_aggregate(df, [], "o", F.col("v"), "max", "m", inclusive=False, buckets=16)
+    run_max = running_aggregate(df, [], "o", F.col("v"), "max", "m", inclusive=False, buckets=16,
+                                spacing=spacing)
     w2 = Window.orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
     want_max = df.withColumn("m", F.max("v").over(w2))
     assert _rows(run_max, "o", "m") == _rows(want_max, "o", "m")

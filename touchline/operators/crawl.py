@@ -47,7 +47,7 @@ def page_lateness(pages: DataFrame) -> DataFrame:
     (smaller ``page_id``), with how late they are in microseconds."""
     distinct = pages.select("page_id", "league", "kind", "fetched_at").dropDuplicates(["page_id"])
     scanned = running_aggregate(distinct, [], "page_id", F.col("fetched_at"), "max", "prior_max",
-                                inclusive=False)
+                                inclusive=False, spacing="width")
     late = scanned.filter(F.col("fetched_at") < F.col("prior_max"))
     return late.select("page_id", "league", "kind", "fetched_at", "prior_max",
                        (F.unix_micros("prior_max") - F.unix_micros("fetched_at")).alias("lateness_us"))

@@ -170,9 +170,28 @@ def _per_page(page_of, schema, empty: dict):
     return run
 
 
+def spread_pages(source: DataFrame) -> DataFrame:
+    """Give the Python parse at least one task per core.
+
+    Parsing is CPU-bound. A scan with fewer splits than the cluster has cores (a small
+    table stored as one row group) would parse on a few cores only, so such input is
+    hash-partitioned by ``page_id`` first; large inputs keep their scan splits and are
+    not shuffled. Streams keep their micro-batch partitioning.
+    """
+    if source.isStreaming:
+        return source
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    if source.rdd.getNumPartitions() < cores:
+        return source.repartition(cores, "page_id")
+    return source
+
+
+def _source(pages: DataFrame, kind: str) -> DataFrame:
+    return spread_pages(pages.filter(F.col("kind") == kind).select(*PAGE_COLUMNS))
+
+
 def _extract(pages: DataFrame, kind: str, rows_of, schema) -> DataFrame:
-    source = pages.filter(F.col("kind") == kind).select(*PAGE_COLUMNS)
-    return source.mapInPandas(_page_rows(rows_of, schema), schema)
+    return _source(pages, kind).mapInPandas(_page_rows(rows_of, schema), schema)
 
 
 def extract_results(pages: DataFrame) -> DataFrame:
@@ -182,15 +201,13 @@ def extract_results(pages: DataFrame) -> DataFrame:
 
 def extract_stat_pages(pages: DataFrame) -> DataFrame:
     """One row per statistics page: ``has_label`` and its usable blocks."""
-    source = pages.filter(F.col("kind") == "stats").select(*PAGE_COLUMNS)
-    return source.mapInPandas(_per_page(stats_page, STATS_SCHEMA, {"has_label": False, "blocks": []}),
-                              STATS_SCHEMA)
+    return _source(pages, "stats").mapInPandas(
+        _per_page(stats_page, STATS_SCHEMA, {"has_label": False, "blocks": []}), STATS_SCHEMA)
 
 
 def extract_standings_pages(pages: DataFrame) -> DataFrame:
     """One row per league-table page: ``has_html``, ``has_body`` and its raw rows."""
-    source = pages.filter(F.col("kind") == "standings").select(*PAGE_COLUMNS)
-    return source.mapInPandas(
+    return _source(pages, "standings").mapInPandas(
         _per_page(standings_page, STANDINGS_SCHEMA, {"has_body": False, "rows": []}), STANDINGS_SCHEMA)
 
 
@@ -220,4 +237,4 @@ def _probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def probe_pages(pages: DataFrame) -> DataFrame:
     """Every page row with why it cannot yield data (NULL when it can)."""
-    return pages.select(*PAGE_COLUMNS, "kind").mapInPandas(_probe, PROBE_SCHEMA)
+    return spread_pages(pages.select(*PAGE_COLUMNS, "kind")).mapInPandas(_probe, PROBE_SCHEMA)

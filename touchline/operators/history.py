@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.text import next_season, percent_number
-from touchline.operators.sequence import running_aggregate
 
 # Season labels of the stacked blocks of the merged history, newest block first.
 STACKED_SEASONS = ("2024/25", "2023/24", "2022/23", "2021/22")
@@ -37,14 +36,19 @@ def season_blocks(merged: DataFrame, seasons: Sequence[str] = STACKED_SEASONS) -
     """Season of every merged row from where ``id`` restarts at 1, in ``rid`` order.
 
     block = number of rows of the league with ``id = 1`` at or before the row, minus
-    one; block i is ``seasons[i]``, any other block has a NULL season.
+    one; block i is ``seasons[i]``, any other block has a NULL season. The rows with
+    ``id = 1`` mark season starts, one per stored season, so each league's sorted list
+    of start ``rid`` values is small; a row's block is a lookup in that list, with no
+    window over the league.
     """
-    counted = running_aggregate(
-        merged, ["league"], "rid", F.when(F.col("id") == 1, 1).otherwise(0), "sum", "_starts")
-    block = F.col("_starts") - 1
+    starts = (merged.filter(F.col("id") == 1).groupBy("league")
+              .agg(F.array_sort(F.collect_list("rid")).alias("_starts")))
+    rid = F.col("rid")
+    counted = F.coalesce(F.size(F.filter("_starts", lambda s: s <= rid)), F.lit(0))
+    block = counted - 1
     labels = F.array(*[F.lit(s) for s in seasons])
     season = F.when((block >= 0) & (block < len(seasons)), F.get(labels, block.cast("int")))
-    return counted.withColumn("season", season).drop("_starts")
+    return (merged.join(starts, "league", "left").withColumn("season", season).drop("_starts"))
 
 
 def resolve_measures(columns: Sequence[str], synonyms: dict = MEASURE_SYNONYMS) -> dict:

@@ -44,7 +44,8 @@ def season_sequence(df: DataFrame, name: str, order: list[str]) -> DataFrame:
     Positions are computed inside each (league, season) and shifted by the row
     counts of the league's newer seasons, so no task holds a whole league.
     """
-    inner = exact_position(df, ["league", "season"], order[0], tiebreak=order[1:], name="_pos")
+    inner = exact_position(df, ["league", "season"], order[0], tiebreak=order[1:], name="_pos",
+                           spacing="width")
     counts = df.groupBy("league", "season").agg(F.count(F.lit(1)).alias("_n"))
     newer = (Window.partitionBy("league").orderBy(F.desc("season"))
              .rowsBetween(Window.unboundedPreceding, -1))

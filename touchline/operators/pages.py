@@ -171,21 +171,25 @@ def typed_stat_snapshots(pages: DataFrame) -> DataFrame:
     return t.select("page_id", "league", "season", "match_id", "fetched_at", "valid", *STAT_COLUMNS)
 
 
-def latest_stats(pages: DataFrame) -> DataFrame:
+def latest_stats(pivot: DataFrame) -> DataFrame:
     """Typed statistics of the latest pivot page per match."""
-    t = typed_stats(match_stat_pivot(pages))
+    t = typed_stats(pivot)
     row = F.struct("page_id", "fetched_at", "valid", *STAT_COLUMNS)
     return (t.groupBy(*MATCH_KEY).agg(F.max_by(row, latest_order()).alias("_r"))
             .select(*MATCH_KEY, "_r.*"))
 
 
-def match_page_rejects(pages: DataFrame) -> DataFrame:
-    """Listed matches that get no typed statistics, with the reason."""
-    listed = listed_matches(results_page_matches(pages)).select(*MATCH_KEY)
+def match_page_rejects(pages: DataFrame, rpm: DataFrame | None = None,
+                       pivot: DataFrame | None = None) -> DataFrame:
+    """Listed matches that get no typed statistics, with the reason. ``rpm`` and
+    ``pivot`` may pass already extracted results rows and statistics pivots."""
+    rpm = results_page_matches(pages) if rpm is None else rpm
+    pivot = match_stat_pivot(pages) if pivot is None else pivot
+    listed = listed_matches(rpm).select(*MATCH_KEY)
     fetched = (pages.filter(F.col("kind") == "stats")
                .select("league", F.col("url").alias("_url")).distinct()
                .withColumn("_has_page", F.lit(True)))
-    latest = latest_stats(pages).select(*MATCH_KEY, F.col("page_id").alias("_pid"), "valid")
+    latest = latest_stats(pivot).select(*MATCH_KEY, F.col("page_id").alias("_pid"), "valid")
     j = (listed.withColumn("_url", stats_url(F.col("match_id")))
          .join(fetched, ["league", "_url"], "left")
          .join(latest, MATCH_KEY, "left"))
@@ -197,10 +201,13 @@ def match_page_rejects(pages: DataFrame) -> DataFrame:
                     F.when(F.col("reason") == "bad_value", F.col("_pid")).cast("bigint").alias("page_id")))
 
 
-def page_matches(pages: DataFrame) -> DataFrame:
+def page_matches(pages: DataFrame, rpm: DataFrame | None = None,
+                 pivot: DataFrame | None = None) -> DataFrame:
     """Listed matches joined with the valid typed statistics of their latest page."""
-    listed = listed_matches(results_page_matches(pages))
-    stats = latest_stats(pages).filter(F.col("valid")).select(*MATCH_KEY, *STAT_COLUMNS)
+    rpm = results_page_matches(pages) if rpm is None else rpm
+    pivot = match_stat_pivot(pages) if pivot is None else pivot
+    listed = listed_matches(rpm)
+    stats = latest_stats(pivot).filter(F.col("valid")).select(*MATCH_KEY, *STAT_COLUMNS)
     return listed.join(stats, MATCH_KEY).select(
         *MATCH_KEY, "home_team", "away_team", "home_score", "away_score", *STAT_COLUMNS)
 

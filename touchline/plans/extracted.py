@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import pages as pg
+from touchline.session import cut_lineage
 from touchline.sources.tables import read_table
 
 
@@ -71,4 +72,4 @@ def market_value_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def current_season_table(spark: SparkSession, root: str) -> DataFrame:
     """Live league table of each league from its newest results page."""
-    return pg.current_season_table(pg.results_page_matches(_pages(spark, root)))
+    return pg.current_season_table(cut_lineage(pg.results_page_matches(_pages(spark, root))))

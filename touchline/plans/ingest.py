@@ -18,8 +18,7 @@ from touchline.operators import pages as pg
 from touchline.operators.sequence import exact_position
 from touchline.session import cut_lineage, work_path
 from touchline.sources.schemas import MATCH_STATS, STANDINGS, TEAM_MARKET_VALUES, struct
-from touchline.sources.tables import (
-    append_table, replace_partitions, scan_table, to_stored_layout, write_table)
+from touchline.sources.tables import append_table, replace_partitions, scan_table, write_table
 
 MATCH_KEY = ["league", "season", "match_id"]
 INGESTED_MATCH_COLUMNS = [
@@ -34,10 +33,11 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def new_match_rows(pages: DataFrame, stored: DataFrame) -> DataFrame:
+def new_match_rows(pages: DataFrame, stored: DataFrame, rpm: DataFrame | None = None,
+                   pivot: DataFrame | None = None) -> DataFrame:
     """Listed matches with valid statistics that ``stored`` does not hold yet, each
     given an id above the largest stored id of its league season."""
-    candidates = pg.page_matches(pages)
+    candidates = pg.page_matches(pages, rpm, pivot)
     new = candidates.join(stored.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_anti")
     top = stored.groupBy("league", "season").agg(F.max("id").alias("_top"))
     order = Window.partitionBy("league", "season").orderBy("match_id")
@@ -51,14 +51,16 @@ def ingest_match_pages(spark: SparkSession, pages: DataFrame, match_stats_path:
     """Append the new 2025/26 matches built from stored pages to ``match_stats`` and
     record the listed matches that could not be typed; return the appended matches."""
     stored = scan_table(spark, match_stats_path, MATCH_STATS)
-    new = cut_lineage(new_match_rows(pages, stored))
+    rpm = cut_lineage(pg.results_page_matches(pages))
+    pivot = cut_lineage(pg.match_stat_pivot(pages))
+    new = cut_lineage(new_match_rows(pages, stored, rpm, pivot))
     rid_base = stored.agg(F.coalesce(F.max("rid"), F.lit(0)).alias("b")).first()["b"]
     keyed = new.withColumn("_k", F.xxhash64(*MATCH_KEY))
-    numbered = exact_position(keyed, [], "_k", tiebreak=MATCH_KEY, name="_pos")
+    numbered = exact_position(keyed, [], "_k", tiebreak=MATCH_KEY, name="_pos", spacing="width")
     loaded = F.lit(_now()).cast("timestamp_ntz")
     rows = numbered.select((F.lit(rid_base) + F.col("_pos")).alias("rid"), "*").withColumn("loaded_at", loaded)
     append_table(rows.select(*[f.name for f in MATCH_STATS.fields]), match_stats_path)
-    write_table(pg.match_page_rejects(pages), rejects_path or work_path(spark, "match_page_rejects"))
+    write_table(pg.match_page_rejects(pages, rpm, pivot), rejects_path or work_path(spark, "match_page_rejects"))
     return new
 
 
