@@ -17,6 +17,8 @@ CASES = [
     (jobs.standings_reconciliation, sql.STANDINGS_RECONCILIATION_SQL),
     (jobs.unmatched_team_names, sql.UNMATCHED_TEAM_NAMES_SQL),
     (jobs.merge_season_tables, sql.MERGE_SEASON_TABLES_SQL),
+    (jobs.xg_finishing_by_team, sql.XG_FINISHING_BY_TEAM_SQL),
+    (jobs.home_advantage_by_league, sql.HOME_ADVANTAGE_BY_LEAGUE_SQL),
 ]
 
 

@@ -103,6 +103,16 @@ def team_match_counts(tm: DataFrame) -> DataFrame:
         F.count(F.when(F.col("is_home") == 0, 1)).alias("away_rows"))
 
 
+def row_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows per value of ``keys`` (coverage counts such as rows per season)."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def first_rows(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
+    """The first ``n`` rows in ``order``: a top-n sort, not a full one."""
+    return df.orderBy(*order).limit(n)
+
+
 def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows where none of ``cols`` is NULL or NaN."""
     cond = F.lit(True)

@@ -68,6 +68,31 @@ def resolve_measures(columns: Sequence[str], synonyms: dict = MEASURE_SYNONYMS)
     return found
 
 
+def normalize_percentages(df: DataFrame, cols: Sequence[str] | None = None,
+                          order: str = "rid") -> DataFrame:
+    """Turn percentage text columns into numbers (0-100, no division by 100).
+
+    With ``cols`` omitted, every text ``*_home`` column whose first non-NULL value in
+    ``order`` contains ``%`` is converted together with its ``*_away`` twin. The sniff
+    is one aggregate row (one value per candidate column), whatever the table size.
+    """
+    if cols is None:
+        text = [f.name for f in df.schema.fields
+                if f.name.endswith("_home") and f.dataType.simpleString() == "string"]
+        if not text:
+            return df
+        first = df.agg(*[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(c)
+                         for c in text]).first()
+        cols = []
+        for c in text:
+            if first[c] is not None and "%" in first[c]:
+                cols.append(c)
+                twin = c[: -len("_home")] + "_away"
+                if twin in df.columns:
+                    cols.append(twin)
+    return df.select(*[percent_number(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
 def possession_numeric(merged: DataFrame) -> DataFrame:
     """Possession text such as ``55%`` as numbers on a 0-100 scale (NULL if unreadable)."""
     return merged.select(
@@ -76,11 +101,13 @@ def possession_numeric(merged: DataFrame) -> DataFrame:
         percent_number(F.col("possession_away")).alias("possession_away"))
 
 
-def team_matches(seasoned: DataFrame) -> DataFrame:
+def team_matches(seasoned: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
     """One row per team and match: the side's own measures and the opponent's.
 
     ``match_no`` numbers a team's rows in a season: all home rows by ``rid``, then all
-    away rows by ``rid``. It is therefore not the round of the match.
+    away rows by ``rid``, as the source model does. It is therefore not the round of the
+    match; pass ``order`` (columns of a true chronology, such as a kick-off time) to
+    number rows in match order instead.
     """
     cols = resolve_measures(seasoned.columns)
     rows = seasoned.filter(F.col("season").isNotNull())
@@ -99,11 +126,13 @@ def team_matches(seasoned: DataFrame) -> DataFrame:
                 m(base, name).alias(base), m(base, other).alias(f"{base}_against"))],
         )
 
+    extra = [c for c in (order or []) if c not in ("league", "season", "rid")]
     exploded = rows.select(
-        "league", "season", "rid",
+        "league", "season", "rid", *extra,
         F.inline(F.array(side("home", "away", 1), side("away", "home", 0))))
-    order = Window.partitionBy("league", "season", "team").orderBy(F.desc("is_home"), "rid")
-    return exploded.withColumn("match_no", F.row_number().over(order).cast("bigint")).select(
+    within = Window.partitionBy("league", "season", "team")
+    numbering = within.orderBy(*order, "rid") if order else within.orderBy(F.desc("is_home"), "rid")
+    return exploded.withColumn("match_no", F.row_number().over(numbering).cast("bigint")).select(
         "league", "season", "rid", "team", F.col("is_home").cast("int").alias("is_home"),
         "market_value_mil", "avg_age",
         F.col("score").cast("int").alias("score"), F.col("score_against").cast("int").alias("score_against"),

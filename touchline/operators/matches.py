@@ -121,3 +121,50 @@ def league_xg_quantiles(deduped: DataFrame, accuracy: int = 10_000) -> DataFrame
     agg = values.groupBy("league", "season").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("league", "season", "n", *[F.get("_q", i).alias(n) for i, n in
                                                   enumerate(("xg_q25", "xg_q50", "xg_q75"))])
+
+
+def xg_finishing_by_team(deduped: DataFrame) -> DataFrame:
+    """Goals against expected goals per team season.
+
+    Matches whose xG is 0 on both sides carry no xG (the site showed none), so they
+    count in ``matches`` but not in the xG comparison.
+    """
+    has_xg = ~((F.col("xg_home") == 0) & (F.col("xg_away") == 0))
+    home = F.struct(F.col("home_team").alias("team"), F.col("home_score").alias("gf"),
+                    F.col("away_score").alias("ga"), F.col("xg_home").alias("xg"),
+                    F.col("xg_away").alias("xga"), has_xg.alias("has_xg"))
+    away = F.struct(F.col("away_team").alias("team"), F.col("away_score").alias("gf"),
+                    F.col("home_score").alias("ga"), F.col("xg_away").alias("xg"),
+                    F.col("xg_home").alias("xga"), has_xg.alias("has_xg"))
+    sides = deduped.select("league", "season", F.inline(F.array(home, away)))
+    with_xg = F.col("has_xg")
+    agg = sides.groupBy("league", "season", "team").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count(F.when(with_xg, 1)).alias("xg_matches"),
+        F.sum(F.when(with_xg, F.col("gf"))).cast("bigint").alias("goals"),
+        F.sum(F.when(with_xg, F.col("xg"))).alias("xg"),
+        F.sum(F.when(with_xg, F.col("ga"))).cast("bigint").alias("goals_against"),
+        F.sum(F.when(with_xg, F.col("xga"))).alias("xg_against"))
+    return agg.select(
+        "league", "season", "team", "matches", "xg_matches", "goals", "xg",
+        (F.col("goals") - F.col("xg")).alias("goals_minus_xg"), "goals_against", "xg_against",
+        (F.col("goals_against") - F.col("xg_against")).alias("conceded_minus_xga"))
+
+
+def home_advantage_by_league(deduped: DataFrame) -> DataFrame:
+    """Home and away results per league season: points and goals per match by side."""
+    hw = F.count(F.when(F.col("home_score") > F.col("away_score"), 1))
+    dr = F.count(F.when(F.col("home_score") == F.col("away_score"), 1))
+    aw = F.count(F.when(F.col("home_score") < F.col("away_score"), 1))
+    n = F.count(F.lit(1))
+    agg = deduped.groupBy("league", "season").agg(
+        n.alias("matches"), hw.alias("home_wins"), dr.alias("draws"), aw.alias("away_wins"),
+        F.sum("home_score").cast("bigint").alias("home_goals"),
+        F.sum("away_score").cast("bigint").alias("away_goals"))
+    per = F.col("matches").cast("double")
+    return agg.select(
+        "league", "season", "matches", "home_wins", "draws", "away_wins",
+        ((F.lit(3) * F.col("home_wins") + F.col("draws")) / per).alias("home_points_per_match"),
+        ((F.lit(3) * F.col("away_wins") + F.col("draws")) / per).alias("away_points_per_match"),
+        (F.col("home_goals") / per).alias("home_goals_per_match"),
+        (F.col("away_goals") / per).alias("away_goals_per_match"))

@@ -46,6 +46,16 @@ def league_xg_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return mt.league_xg_quantiles(mt.dedup_match_stats(read_table(spark, root, "match_stats")))
 
 
+def xg_finishing_by_team(spark: SparkSession, root: str) -> DataFrame:
+    """Goals against expected goals per team season, from one copy of every match."""
+    return mt.xg_finishing_by_team(mt.dedup_match_stats(read_table(spark, root, "match_stats")))
+
+
+def home_advantage_by_league(spark: SparkSession, root: str) -> DataFrame:
+    """Home and away points and goals per match per league season."""
+    return mt.home_advantage_by_league(mt.dedup_match_stats(read_table(spark, root, "match_stats")))
+
+
 def typed_standings(spark: SparkSession, root: str) -> DataFrame:
     """Stored tables with the goals cell split."""
     return sd.typed_standings(read_table(spark, root, "standings"))

@@ -132,3 +132,35 @@ LEFT JOIN site hs ON hs.league = d.league AND hs.season = d.season AND hs.team_n
 LEFT JOIN site aws ON aws.league = d.league AND aws.season = d.season AND aws.team_name = d.away_team
 LEFT JOIN vals hv ON hv.league = d.league AND hv.season = d.season AND hv.team = d.home_team
 LEFT JOIN vals av ON av.league = d.league AND av.season = d.season AND av.team = d.away_team"""
+
+XG_FINISHING_BY_TEAM_SQL = "WITH " + DEDUP_CTE + """,
+sides AS (
+  SELECT league, season, home_team AS team, home_score AS gf, away_score AS ga, xg_home AS xg,
+    xg_away AS xga, NOT (xg_home = 0 AND xg_away = 0) AS has_xg FROM dedup
+  UNION ALL
+  SELECT league, season, away_team, away_score, home_score, xg_away, xg_home,
+    NOT (xg_home = 0 AND xg_away = 0) FROM dedup),
+agg AS (
+  SELECT league, season, team, CAST(COUNT(*) AS BIGINT) AS matches,
+    CAST(COUNT(CASE WHEN has_xg THEN 1 END) AS BIGINT) AS xg_matches,
+    CAST(SUM(CASE WHEN has_xg THEN gf END) AS BIGINT) AS goals,
+    SUM(CASE WHEN has_xg THEN xg END) AS xg,
+    CAST(SUM(CASE WHEN has_xg THEN ga END) AS BIGINT) AS goals_against,
+    SUM(CASE WHEN has_xg THEN xga END) AS xg_against
+  FROM sides GROUP BY league, season, team)
+SELECT league, season, team, matches, xg_matches, goals, xg, goals - xg AS goals_minus_xg,
+  goals_against, xg_against, goals_against - xg_against AS conceded_minus_xga
+FROM agg"""
+
+HOME_ADVANTAGE_BY_LEAGUE_SQL = "WITH " + DEDUP_CTE + """
+SELECT league, season, CAST(COUNT(*) AS BIGINT) AS matches,
+  CAST(COUNT(CASE WHEN home_score > away_score THEN 1 END) AS BIGINT) AS home_wins,
+  CAST(COUNT(CASE WHEN home_score = away_score THEN 1 END) AS BIGINT) AS draws,
+  CAST(COUNT(CASE WHEN home_score < away_score THEN 1 END) AS BIGINT) AS away_wins,
+  (3.0 * COUNT(CASE WHEN home_score > away_score THEN 1 END)
+     + COUNT(CASE WHEN home_score = away_score THEN 1 END)) / COUNT(*) AS home_points_per_match,
+  (3.0 * COUNT(CASE WHEN home_score < away_score THEN 1 END)
+     + COUNT(CASE WHEN home_score = away_score THEN 1 END)) / COUNT(*) AS away_points_per_match,
+  CAST(SUM(home_score) AS DOUBLE) / COUNT(*) AS home_goals_per_match,
+  CAST(SUM(away_score) AS DOUBLE) / COUNT(*) AS away_goals_per_match
+FROM dedup GROUP BY league, season"""
