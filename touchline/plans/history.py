@@ -28,9 +28,10 @@ def tier_ratings_from_team_matches(tm: DataFrame) -> DataFrame:
 
 
 def preseason_from_team_matches(tm: DataFrame) -> DataFrame:
-    tiers = tier_ratings_from_team_matches(tm)
-    ranked = hist.season_ranks(hist.season_points(tm))
-    return feat.preseason_features(feat.squad_profile(tm), tiers, hist.starting_ratings(ranked))
+    points = hist.season_points(tm)
+    tiers = hist.season_tier_ratings(points)
+    ratings = hist.starting_ratings(hist.season_ranks(points))
+    return feat.preseason_features(feat.squad_profile(tm), tiers, ratings)
 
 
 def season_blocks(spark: SparkSession, root: str) -> DataFrame:

@@ -29,6 +29,7 @@ WALK_FORWARD_CUTOFFS = (5, 10, 15, 20, 25, 30)
 
 def tier_rows_from_team_matches(tm: DataFrame) -> DataFrame:
     """Pre-season features with the team's tier history, materialised."""
+    tm = cut_lineage(tm)
     tiers = hp.tier_ratings_from_team_matches(tm)
     rows = tr.with_team_history(hp.preseason_from_team_matches(tm), feat.prior_tier_rates(tiers))
     return cut_lineage(rows)
@@ -59,6 +60,7 @@ def top_contenders(spark: SparkSession, root: str) -> DataFrame:
 
 def walk_forward_from_team_matches(tm: DataFrame, algorithm: str = "forest",
                                    cutoffs=WALK_FORWARD_CUTOFFS, **params) -> DataFrame:
+    tm = cut_lineage(tm)
     tiers = hp.tier_ratings_from_team_matches(tm)
     table = feat.rolling_training_table(feat.rolling_form(tm, cutoffs), hp.preseason_from_team_matches(tm))
     rows = cut_lineage(tr.with_team_history(table, feat.prior_tier_rates(tiers)))
@@ -84,7 +86,7 @@ def walk_forward_tier_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def persistence_baseline_report(spark: SparkSession, root: str) -> DataFrame:
     """Report of the forecast "same tier as last season" (1 if none) on 2024/25."""
-    tiers = hp.season_tier_ratings(spark, root)
+    tiers = cut_lineage(hp.season_tier_ratings(spark, root))
     prev = tiers.select("league", next_season(F.col("season")).alias("season"), "team",
                         F.col("tier").alias("prev_tier"))
     test = tiers.filter(F.col("season") == tr.TEST_SEASON).join(prev, K, "left")
