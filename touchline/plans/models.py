@@ -8,6 +8,8 @@ fits and scoring do not recompute the feature plan and survive lost executors.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,15 +66,20 @@ def walk_forward_from_team_matches(tm: DataFrame, algorithm: str = "forest",
     tiers = hp.tier_ratings_from_team_matches(tm)
     table = feat.rolling_training_table(feat.rolling_form(tm, cutoffs), hp.preseason_from_team_matches(tm))
     rows = cut_lineage(tr.with_team_history(table, feat.prior_tier_rates(tiers)))
-    per_cutoff = None
-    for c in cutoffs:
-        at = rows.filter(F.col("cutoff") == c)
-        scored = tr.forecast(at, tr.ROLLING_FEATURES, algorithm, **params)
+
+    def at_cutoff(c: int) -> DataFrame:
+        scored = tr.forecast(rows.filter(F.col("cutoff") == c), tr.ROLLING_FEATURES, algorithm, **params)
         report = tr.tier_report(scored)
-        one = report.filter(F.col("row_label") == "weighted avg").select(
+        return cut_lineage(report.filter(F.col("row_label") == "weighted avg").select(
             F.lit(int(c)).alias("cutoff"), F.col("support").alias("n_test"),
-            F.col("f1").alias("weighted_f1"))
-        per_cutoff = one if per_cutoff is None else per_cutoff.unionByName(one)
+            F.col("f1").alias("weighted_f1")))
+
+    # The fits are independent: submit them together so the cluster runs them side by side.
+    with ThreadPoolExecutor(max_workers=len(cutoffs)) as pool:
+        parts = list(pool.map(at_cutoff, cutoffs))
+    per_cutoff = parts[0]
+    for part in parts[1:]:
+        per_cutoff = per_cutoff.unionByName(part)
     per_cutoff = cut_lineage(per_cutoff)
     mean = per_cutoff.agg(F.avg("weighted_f1").alias("weighted_f1")).select(
         F.lit(None).cast("int").alias("cutoff"), F.lit(None).cast("bigint").alias("n_test"), "weighted_f1")
