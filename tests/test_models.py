@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from touchline.modeling import rank as rk
 from touchline.modeling import tier as tr
 from touchline.modeling.evaluation import classification_report, holdout_split, regression_metrics
+from touchline.operators import pages as pg
+from touchline.plans import end_to_end
 from touchline.plans import history as hp
 from touchline.plans import models as mp
+from touchline.sources.tables import read_table
 
 
 def test_classification_report_worked_example(spark):
@@ -101,3 +104,14 @@ def test_walk_forward_rows(spark, data_dir):
     assert all(0.0 <= r.weighted_f1 <= 1.0 for r in per)
     mean = [r for r in out if r.cutoff is None][0]
     assert math.isclose(mean.weighted_f1, sum(r.weighted_f1 for r in per) / 6)
+
+
+def test_next_season_forecast_covers_current_teams(spark, sf001):
+    out = end_to_end.next_season_tier_forecast(spark, sf001).collect()
+    teams = (pg.current_season_table(pg.results_page_matches(read_table(spark, sf001, "web_pages")))
+             .filter(F.col("season") == "2025/26").select("league", "team").collect())
+    assert {(r.league, r.team) for r in out} == {(r.league, r.team) for r in teams}
+    for r in out:
+        probs = (r.p_top5, r.p_mid, r.p_releg)
+        assert all(0.0 <= p <= 1.0 for p in probs) and abs(sum(probs) - 1.0) < 1e-9
+        assert r.predicted_tier == probs.index(max(probs))
