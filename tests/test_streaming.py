@@ -35,13 +35,13 @@ def land(spark, root, folder, parts=4):
     return chunks
 
 
-def run(spark, chunks, folder, start, steps):
+def run(spark, chunks, folder, start, steps, **options):
     """Land the chunks in ``steps`` groups, running the query to completion after each."""
     landing, table, ckpt = (os.path.join(folder, n) for n in ("landing", "table", "ckpt"))
     for group in steps:
         for i in group:
             chunks[i].coalesce(1).write.mode("append").parquet(landing)
-        q = start(sp.page_stream(spark, landing, files_per_batch=1), table, ckpt)
+        q = start(sp.page_stream(spark, landing, files_per_batch=1), table, ckpt, **options)
         q.awaitTermination()
     return table
 
@@ -51,10 +51,12 @@ def odd_root(data_dir):
     return os.path.join(data_dir, "odd")
 
 
-@pytest.mark.parametrize("steps", [[[0, 1, 2, 3]], [[0, 1], [2, 3]]], ids=["one_run", "restart"])
-def test_fetch_windows_match_sql(spark, odd_root, tmp_path, steps):
+@pytest.mark.parametrize("steps,compact", [([[0, 1, 2, 3]], 10), ([[0, 1], [2, 3]], 10), ([[0, 1], [2, 3]], 1),
+                                           ([[0, 1, 2, 3]], 3)],
+                         ids=["one_run", "restart", "compact_each_batch", "compact_every_three"])
+def test_fetch_windows_match_sql(spark, odd_root, tmp_path, steps, compact):
     chunks = land(spark, odd_root, tmp_path)
-    table = run(spark, chunks, str(tmp_path), sp.start_fetch_windows, steps)
+    table = run(spark, chunks, str(tmp_path), sp.start_fetch_windows, steps, compact_every=compact)
     assert_same(sp.fetch_windows_table(spark, table), odd_root, FETCH_WINDOWS_SQL)
 
 
@@ -87,10 +89,10 @@ def test_stream_ingest_equals_batch_ingest(spark, odd_root, tmp_path):
     stored = read_table(spark, odd_root, "match_stats")
     chunks = land(spark, odd_root, tmp_path)
 
-    def start(pages, table, ckpt):
-        return sp.start_match_ingest(pages, stored, table, ckpt)
+    def start(pages, table, ckpt, **options):
+        return sp.start_match_ingest(pages, stored, table, ckpt, **options)
 
-    table = run(spark, chunks, str(tmp_path / "s"), start, [[0, 1], [2], [3]])
+    table = run(spark, chunks, str(tmp_path / "s"), start, [[0, 1], [2], [3]], compact_every=2)
     got = sp.ingested_matches_table(spark, table)
     copy = str(tmp_path / "match_stats")
     to_stored_layout(stored, "match_stats").write.parquet(copy)

@@ -48,10 +48,7 @@ def _start(stateful: DataFrame, sink, checkpoint: str, name: str) -> StreamingQu
             .trigger(availableNow=True).start())
 
 
-def _log_sink(path: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_log.write_batch(batch, path, batch_id)
-    return sink
+COMPACT_EVERY = 10
 
 
 # ---- hourly fetch volume -------------------------------------------------------------
@@ -73,8 +70,10 @@ def fetch_windows(pages: DataFrame, width: str = "1 hour") -> DataFrame:
                       F.col("w.end").alias("window_end"), "pages", "html_chars")
 
 
-def start_fetch_windows(pages: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    return _start(fetch_windows(pages), _log_sink(table), checkpoint, "page_fetch_windows")
+def start_fetch_windows(pages: DataFrame, table: str, checkpoint: str,
+                        compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    sink = upsert_log.sink(table, FETCH_WINDOW_SCHEMA, WINDOW_KEY, compact_every)
+    return _start(fetch_windows(pages), sink, checkpoint, "page_fetch_windows")
 
 
 def fetch_windows_table(spark: SparkSession, table: str) -> DataFrame:
@@ -100,8 +99,10 @@ def latest_table_rows(pages: DataFrame) -> DataFrame:
     return agg.select(*[F.col(c) if c in TABLE_KEY else F.col(f"_r.{c}") for c in TABLE_COLUMNS])
 
 
-def start_latest_standings(pages: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    return _start(latest_table_rows(pages), _log_sink(table), checkpoint, "latest_standings_upsert")
+def start_latest_standings(pages: DataFrame, table: str, checkpoint: str,
+                           compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    sink = upsert_log.sink(table, TABLE_ROW_SCHEMA, TABLE_KEY, compact_every)
+    return _start(latest_table_rows(pages), sink, checkpoint, "latest_standings_upsert")
 
 
 def latest_standings_table(spark: SparkSession, table: str) -> DataFrame:
@@ -137,8 +138,10 @@ def live_latest(pages: DataFrame) -> DataFrame:
                       *[F.col(f"_r.{c}").alias(c) for c in pg.STAT_COLUMNS])
 
 
-def start_live_latest(pages: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    return _start(live_latest(pages), _log_sink(table), checkpoint, "live_latest_match_stats")
+def start_live_latest(pages: DataFrame, table: str, checkpoint: str,
+                      compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    sink = upsert_log.sink(table, LIVE_SCHEMA, MATCH_KEY, compact_every)
+    return _start(live_latest(pages), sink, checkpoint, "live_latest_match_stats")
 
 
 def live_latest_table(spark: SparkSession, table: str) -> DataFrame:
@@ -186,7 +189,7 @@ def match_events(pages: DataFrame) -> DataFrame:
         F.max_by("_stats", F.when(~F.col("_is_listing"), F.col("_ord"))).alias("stats"))
 
 
-def _match_sink(table: str, stored_matches: DataFrame):
+def _match_sink(table: str, stored_matches: DataFrame, compact_every: int):
     """Upsert changed matches: a match with a listing and readable latest statistics
     is stored (keeping an id once given), any other changed match is removed."""
 
@@ -212,13 +215,14 @@ def _match_sink(table: str, stored_matches: DataFrame):
         rows = rows.withColumn("id", F.when(F.col("_known").isNotNull(), F.col("_known"))
                                .otherwise(base + w).cast("long"))
         upsert_log.write_batch(rows.select(*MATCH_COLUMNS, upsert_log.DELETED), table, batch_id)
+        upsert_log.maybe_compact(spark, table, MATCH_SCHEMA, MATCH_KEY, batch_id, compact_every)
 
     return sink
 
 
 def start_match_ingest(pages: DataFrame, stored_matches: DataFrame, table: str,
-                       checkpoint: str) -> StreamingQuery:
-    return _start(match_events(pages), _match_sink(table, stored_matches), checkpoint,
+                       checkpoint: str, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    return _start(match_events(pages), _match_sink(table, stored_matches, compact_every), checkpoint,
                   "stream_ingest_match_pages")
 
 
