@@ -26,8 +26,8 @@ HOME_PROFILE_MAXIMA = ("goal_difference_home", "rank_home")
 def squad_profile(tm: DataFrame, last: int = 3) -> DataFrame:
     """Mean squad value and age over a team's last ``last`` rows by ``match_no``.
 
-    As in the source model, these figures come from the end of the season they
-    describe, so a "pre-season" feature built on them sees that season.
+    These figures come from the end of the season they describe, so a "pre-season"
+    feature built on them already sees that season.
     """
     top = Window.partitionBy(*K)
     tail = tm.withColumn("_max", F.max("match_no").over(top)).filter(

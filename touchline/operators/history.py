@@ -105,9 +105,9 @@ def team_matches(seasoned: DataFrame, order: Sequence[str] | None = None) -> Dat
     """One row per team and match: the side's own measures and the opponent's.
 
     ``match_no`` numbers a team's rows in a season: all home rows by ``rid``, then all
-    away rows by ``rid``, as the source model does. It is therefore not the round of the
-    match; pass ``order`` (columns of a true chronology, such as a kick-off time) to
-    number rows in match order instead.
+    away rows by ``rid``; the form and squad features are defined on this numbering. It
+    is therefore not the round of the match; pass ``order`` (columns of a true
+    chronology, such as a kick-off time) to number rows in match order instead.
     """
     cols = resolve_measures(seasoned.columns)
     rows = seasoned.filter(F.col("season").isNotNull())

@@ -46,7 +46,7 @@ def possession_numeric(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_matches(spark: SparkSession, root: str) -> DataFrame:
-    """One row per team and merged match, with the source model's match numbering."""
+    """One row per team and merged match, numbered home rows first."""
     return merged_team_matches(_merged(spark, root))
 
 
