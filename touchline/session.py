@@ -28,6 +28,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         # near 200 MB at worst instead of the default 10,000 rows.
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
         .config("spark.ui.enabled", "false")
+        # Streaming state (pages seen, latest rows per key) lives in RocksDB on local
+        # disk with changelog checkpoints, not on the JVM heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
