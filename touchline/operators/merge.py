@@ -9,7 +9,7 @@ sort-merge join otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.matches import dedup_match_stats, season_sequence
@@ -58,20 +58,22 @@ def merge_season_tables(ms: DataFrame, standings: DataFrame, values: DataFrame)
 
 def unmatched_team_names(ms: DataFrame, values: DataFrame) -> DataFrame:
     """Names that fail the exact-name join between matches and squad values, per
-    league season present in both tables, with how many rows carry them."""
-    match_names = (ms.select("league", "season", F.explode(F.array_distinct(
-        F.array("home_team", "away_team"))).alias("name"))
-        .groupBy("league", "season", "name").agg(F.count(F.lit(1)).alias("rows")))
-    value_names = (values.groupBy("league", "season", F.col("team").alias("name"))
-                   .agg(F.count(F.lit(1)).alias("rows")))
-    both = (match_names.select("league", "season").distinct()
-            .join(value_names.select("league", "season").distinct(), ["league", "season"]))
-    key = ["league", "season", "name"]
-    only_matches = (match_names.join(both, ["league", "season"], "left_semi")
-                    .join(value_names.select(*key), key, "left_anti")
-                    .withColumn("side", F.lit("matches_only")))
-    only_values = (value_names.join(both, ["league", "season"], "left_semi")
-                   .join(match_names.select(*key), key, "left_anti")
-                   .withColumn("side", F.lit("values_only")))
-    return only_matches.unionByName(only_values).select(
-        "league", "season", "name", "side", F.col("rows").cast("bigint").alias("rows"))
+    league season present in both tables, with how many rows carry them.
+
+    Both name lists go into one union and one grouping per (league, season, name); a
+    window over the names of a league season (a few dozen) tells whether the league
+    season occurs in both tables.
+    """
+    match_names = ms.select("league", "season", F.explode(F.array_distinct(
+        F.array("home_team", "away_team"))).alias("name"), F.lit(True).alias("_m"))
+    value_names = values.select("league", "season", F.col("team").alias("name"), F.lit(False).alias("_m"))
+    per_name = match_names.unionByName(value_names).groupBy("league", "season", "name").agg(
+        F.count(F.when(F.col("_m"), 1)).alias("_in_m"), F.count(F.when(~F.col("_m"), 1)).alias("_in_v"))
+    ls = Window.partitionBy("league", "season")
+    both = (F.max(F.col("_in_m") > 0).over(ls)) & (F.max(F.col("_in_v") > 0).over(ls))
+    side = (F.when((F.col("_in_m") > 0) & (F.col("_in_v") == 0), "matches_only")
+            .when((F.col("_in_v") > 0) & (F.col("_in_m") == 0), "values_only"))
+    rows = F.when(F.col("side") == "matches_only", F.col("_in_m")).otherwise(F.col("_in_v"))
+    return (per_name.withColumn("_both", both).withColumn("side", side)
+            .filter(F.col("_both") & F.col("side").isNotNull())
+            .select("league", "season", "name", "side", rows.cast("bigint").alias("rows")))
