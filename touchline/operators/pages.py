@@ -39,6 +39,21 @@ def latest_order() -> Column:
     return F.struct(F.col("fetched_at"), F.col("page_id"))
 
 
+def split_rejects(df: DataFrame, checks: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those that pass every check and those that fail one.
+
+    ``checks`` are (reason, failed) pairs in priority order; a rejected row carries the
+    first failing reason in ``reason``. The two outputs are complementary filters of the
+    same plan, so nothing is dropped silently.
+    """
+    reason = None
+    for name, failed in checks:
+        reason = F.when(failed, F.lit(name)) if reason is None else reason.when(failed, F.lit(name))
+    tagged = df.withColumn("reason", reason)
+    return (tagged.filter(F.col("reason").isNull()).drop("reason"),
+            tagged.filter(F.col("reason").isNotNull()))
+
+
 # ---- results lists ---------------------------------------------------------------
 
 def typed_results(raw: DataFrame) -> DataFrame:
@@ -293,26 +308,27 @@ def _typed_values(rows: DataFrame) -> DataFrame:
         money_millions(F.col("total_value_text")).alias("market_value_total_mil_eur"))
 
 
+def value_checks() -> list[tuple[str, Column]]:
+    """Why a typed squad-value row is rejected, in priority order."""
+    return [("age", F.col("avg_age").isNull()),
+            ("avg_value", F.col("market_value_avg_mil_eur").isNull()),
+            ("total_value", F.col("market_value_total_mil_eur").isNull())]
+
+
 def parsed_market_values(pages: DataFrame) -> DataFrame:
     """Typed squad values of every stored value page; unreadable rows left out."""
-    t = _typed_values(market_value_page_rows(pages))
-    ok = (F.col("avg_age").isNotNull() & F.col("market_value_avg_mil_eur").isNotNull()
-          & F.col("market_value_total_mil_eur").isNotNull())
-    return t.filter(ok).select("page_id", "pos", "league", "season", "fetched_at", "team", "avg_age",
-                               "market_value_avg_mil_eur", "market_value_total_mil_eur")
+    good, _ = split_rejects(_typed_values(market_value_page_rows(pages)), value_checks())
+    return good.select("page_id", "pos", "league", "season", "fetched_at", "team", "avg_age",
+                       "market_value_avg_mil_eur", "market_value_total_mil_eur")
 
 
 def market_value_rejects(pages: DataFrame) -> DataFrame:
     """Squad-value rows whose age or money text cannot be read, with the failing text."""
-    t = _typed_values(market_value_page_rows(pages))
-    reason = (F.when(F.col("avg_age").isNull(), "age")
-              .when(F.col("market_value_avg_mil_eur").isNull(), "avg_value")
-              .when(F.col("market_value_total_mil_eur").isNull(), "total_value"))
-    raw = (F.when(reason == "age", F.col("age_text"))
-           .when(reason == "avg_value", F.col("avg_value_text"))
+    _, bad = split_rejects(_typed_values(market_value_page_rows(pages)), value_checks())
+    raw = (F.when(F.col("reason") == "age", F.col("age_text"))
+           .when(F.col("reason") == "avg_value", F.col("avg_value_text"))
            .otherwise(F.col("total_value_text")))
-    return (t.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .select("page_id", "pos", "league", "season", "team", "reason", raw.alias("raw_text")))
+    return bad.select("page_id", "pos", "league", "season", "team", "reason", raw.alias("raw_text"))
 
 
 def latest_market_values(pages: DataFrame) -> DataFrame:

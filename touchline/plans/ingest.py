@@ -33,17 +33,27 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def assign_match_ids(new: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Number new matches 1, 2, ... per league season by match id, continuing after the
+    largest ``id`` already stored there (0 if none). A league season holds at most its
+    round robin of matches, so the numbering window is small."""
+    order = Window.partitionBy("league", "season").orderBy("match_id")
+    number = F.row_number().over(order)
+    if existing is None:
+        return new.withColumn("id", number.cast("bigint"))
+    top = existing.groupBy("league", "season").agg(F.max("id").alias("_top"))
+    return (new.join(top, ["league", "season"], "left")
+            .withColumn("id", (F.coalesce(F.col("_top"), F.lit(0)) + number).cast("bigint"))
+            .drop("_top"))
+
+
 def new_match_rows(pages: DataFrame, stored: DataFrame, rpm: DataFrame | None = None,
                    pivot: DataFrame | None = None) -> DataFrame:
     """Listed matches with valid statistics that ``stored`` does not hold yet, each
     given an id above the largest stored id of its league season."""
     candidates = pg.page_matches(pages, rpm, pivot)
     new = candidates.join(stored.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_anti")
-    top = stored.groupBy("league", "season").agg(F.max("id").alias("_top"))
-    order = Window.partitionBy("league", "season").orderBy("match_id")
-    return (new.join(top, ["league", "season"], "left")
-            .withColumn("id", (F.coalesce(F.col("_top"), F.lit(0)) + F.row_number().over(order)).cast("bigint"))
-            .select(*INGESTED_MATCH_COLUMNS))
+    return assign_match_ids(new, stored).select(*INGESTED_MATCH_COLUMNS)
 
 
 def ingest_match_pages(spark: SparkSession, pages: DataFrame, match_stats_path: str,
