@@ -8,7 +8,6 @@ the job's result as a DataFrame. The season is recovered from the stacked layout
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.operators import features as feat
 from touchline.operators import history as hist
@@ -100,6 +99,3 @@ def team_match_counts(spark: SparkSession, root: str) -> DataFrame:
 def home_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Home-match profiles: the final-rank regressor's rows."""
     return feat.home_profiles(_merged(spark, root))
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]

@@ -116,7 +116,9 @@ def previous_rank_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdout_from_profiles(profiles: DataFrame) -> DataFrame:
-    return split_rows(profiles, PROFILE_KEY, 0.30, 40)
+    """Seeded 70/30 split; the profiles are materialised once because the split reads
+    them three times (hash ranges, row count, positions)."""
+    return split_rows(cut_lineage(profiles), PROFILE_KEY, 0.30, 40)
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
