@@ -10,10 +10,11 @@ from the last committed batch and replays at most that batch, idempotently.
 
 Late pages: every aggregation keeps the greatest (``fetched_at``, ``page_id``) or a
 count, so a page counts whenever it arrives and batch boundaries do not change the
-final table. No watermark is set, because no page may be dropped however late it
-comes; the state is keyed (per page, match, team or hour window) and spreads over
-the cluster. ``page_lateness`` measures how late pages really arrive, which bounds
-the state if a watermark is ever wanted.
+final table. No watermark is set by default, because no page may be dropped however
+late it comes; the state is keyed (per page, match, team or hour window), spreads over
+the cluster and lives in the RocksDB state store. ``page_lateness`` measures how late
+pages really arrive; the fetch-window job takes an allowed lateness to bound its state
+with a watermark when late arrivals are known to be bounded.
 """
 
 from __future__ import annotations
@@ -59,11 +60,21 @@ FETCH_WINDOW_SCHEMA = T.StructType([
     T.StructField("pages", T.LongType()), T.StructField("html_chars", T.LongType())])
 
 
-def fetch_windows(pages: DataFrame, width: str = "1 hour") -> DataFrame:
-    """Distinct pages and their html characters per league, kind and fetch-time window."""
+def fetch_windows(pages: DataFrame, width: str = "1 hour", allowed_lateness: str | None = None) -> DataFrame:
+    """Distinct pages and their html characters per league, kind and fetch-time window.
+
+    Without ``allowed_lateness`` every page counts however late it arrives (the page-id
+    state is kept for good). With it (for example the largest ``page_lateness`` seen,
+    plus a margin), a watermark trails the newest fetch time by that much: pages later
+    than that are dropped, and de-duplication and window state older than the watermark
+    are evicted, so state stays bounded.
+    """
     slim = pages.select("page_id", "league", "kind", "fetched_at",
                         F.coalesce(F.length("html"), F.lit(0)).cast("long").alias("chars"))
-    once = slim.dropDuplicates(["page_id"])
+    if allowed_lateness:
+        once = slim.withWatermark("fetched_at", allowed_lateness).dropDuplicatesWithinWatermark(["page_id"])
+    else:
+        once = slim.dropDuplicates(["page_id"])
     agg = once.groupBy("league", "kind", F.window("fetched_at", width).alias("w")).agg(
         F.count(F.lit(1)).alias("pages"), F.sum("chars").alias("html_chars"))
     return agg.select("league", "kind", F.col("w.start").alias("window_start"),
@@ -71,9 +82,11 @@ def fetch_windows(pages: DataFrame, width: str = "1 hour") -> DataFrame:
 
 
 def start_fetch_windows(pages: DataFrame, table: str, checkpoint: str,
-                        compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+                        compact_every: int = COMPACT_EVERY,
+                        allowed_lateness: str | None = None) -> StreamingQuery:
     sink = upsert_log.sink(table, FETCH_WINDOW_SCHEMA, WINDOW_KEY, compact_every)
-    return _start(fetch_windows(pages), sink, checkpoint, "page_fetch_windows")
+    return _start(fetch_windows(pages, allowed_lateness=allowed_lateness), sink, checkpoint,
+                  "page_fetch_windows")
 
 
 def fetch_windows_table(spark: SparkSession, table: str) -> DataFrame:
