@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.operators import pages as pg
 from touchline.operators.extract import extract_results, extract_standings_pages, extract_stat_pages
 from touchline.sources.schemas import WEB_PAGES
+from touchline.session import cut_lineage
 from touchline.sources.tables import utc_instant
 from touchline.streaming import upsert_log
 
@@ -227,7 +228,9 @@ def _match_sink(table: str, stored_matches: DataFrame, compact_every: int):
         base = F.greatest(F.coalesce(F.col("_s"), F.lit(0)), F.coalesce(F.col("_l"), F.lit(0)))
         rows = rows.withColumn("id", F.when(F.col("_known").isNotNull(), F.col("_known"))
                                .otherwise(base + w).cast("long"))
-        upsert_log.write_batch(rows.select(*MATCH_COLUMNS, upsert_log.DELETED), table, batch_id)
+        # Materialised before the write: the rows are computed from the table being written.
+        rows = cut_lineage(rows.select(*MATCH_COLUMNS, upsert_log.DELETED))
+        upsert_log.write_batch(rows, table, batch_id)
         upsert_log.maybe_compact(spark, table, MATCH_SCHEMA, MATCH_KEY, batch_id, compact_every)
 
     return sink
