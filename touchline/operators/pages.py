@@ -31,7 +31,6 @@ WANTED_STATS = (
     ("Rzuty rożne", "corners"),
     ("Żółte kartki", "yellow_cards"),
 )
-COUNT_STATS = ("total_shots", "shots_on_target", "big_chances", "corners", "yellow_cards")
 STAT_COLUMNS = [f"{stem}_{side}" for _, stem in WANTED_STATS for side in ("home", "away")]
 
 

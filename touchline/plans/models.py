@@ -21,7 +21,7 @@ from touchline.operators import features as feat
 from touchline.operators import history as hist
 from touchline.plans import history as hp
 from touchline.session import cut_lineage, work_path
-from touchline.sources.tables import read_table, write_table
+from touchline.sources.tables import write_table
 
 K = ["league", "season", "team"]
 PROFILE_KEY = ["league", "team_name_home", "points_home"]
@@ -138,7 +138,3 @@ def final_rank_regression(spark: SparkSession, root: str, model_path: str | None
     """Fit the final-rank forest on the training profiles, save it, and report the
     held-out MAE and R squared."""
     return rank_regression_from_profiles(spark, hp.home_profiles(spark, root), model_path)
-
-
-def merged_rows(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "all_merged_data")
