@@ -209,8 +209,12 @@ def _match_sink(table: str, stored_matches: DataFrame, compact_every: int):
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        log = upsert_log.current(spark, table, MATCH_SCHEMA, MATCH_KEY, keep_deleted=True)
-        stored_keys = stored_matches.select(*MATCH_KEY).distinct()
+        # Only the batch's league seasons matter (ids are per league season); the semi
+        # join is pushed below the latest-row aggregation, so untouched keys are skipped.
+        seasons = batch.select("league", "season").distinct()
+        log = upsert_log.current(spark, table, MATCH_SCHEMA, MATCH_KEY, keep_deleted=True).join(
+            seasons, ["league", "season"], "left_semi")
+        stored_keys = stored_matches.join(seasons, ["league", "season"], "left_semi").select(*MATCH_KEY).distinct()
         changed = batch.join(stored_keys, MATCH_KEY, "left_anti")
         keep = F.col("listing").isNotNull() & F.col("stats").isNotNull() & F.col("stats.valid")
         rows = changed.select(
@@ -218,7 +222,8 @@ def _match_sink(table: str, stored_matches: DataFrame, compact_every: int):
             *[F.col(f"listing.{c}").alias(c) for c in LISTING_FIELDS],
             *[F.col(f"stats.{c}").alias(c) for c in pg.STAT_COLUMNS])
         known = log.select(*MATCH_KEY, F.col("id").alias("_known"))
-        top_stored = stored_matches.groupBy("league", "season").agg(F.max("id").alias("_s"))
+        top_stored = (stored_matches.join(seasons, ["league", "season"], "left_semi")
+                      .groupBy("league", "season").agg(F.max("id").alias("_s")))
         top_log = log.groupBy("league", "season").agg(F.max("id").alias("_l"))
         w = F.row_number().over(Window.partitionBy("league", "season", "_known_null").orderBy("match_id"))
         rows = (rows.join(known, MATCH_KEY, "left")
