@@ -16,6 +16,8 @@ documents are packed once each; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -30,29 +32,62 @@ PIECES = "start long, length long, ids binary, doc_tokens long"
 class WordwiseTokenizer:
     """Token ids of whole texts, with every word encoded once.
 
-    The tokenizer splits at white space before anything else, so the ids of a text are
-    those of its words, one after another.
+    The tokenizer lower-cases, and it splits at white space and between letters and
+    punctuation before anything else, so the ids of a text are those of its words, one
+    after another.
     """
 
-    def __init__(self, path: str, kept_words: int = 200_000):
-        from tokenizers import Tokenizer
+    def __init__(self, path: str, kept_words: int = 400_000):
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
+        # Plain words need none of the tokenizer's cleaning, which costs more than encoding.
+        self._plain = Tokenizer.from_file(path)
+        self._plain.normalizer = normalizers.Sequence([])
+        self._plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._kept_words = kept_words
         self._known: dict[bytes, bytes] = {}
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [(t or "").encode("utf-8", "replace").split() for t in texts]
+        split = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
+        words = set().union(*split)
         known = self._known
         if len(known) > self._kept_words:
-            known.clear()
-        new = list({w for words in split for w in words if w not in known})
-        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, found in zip(new, encoded):
-            known[word] = np.array(found.ids, dtype="<u4").tobytes()
+            known = self._known = {w: known[w] for w in words if w in known}
+        new = words.difference(known)
+        # "word," is "word" and ",".
+        closed = [w for w in new if w[-1:] in (b",", b".") and w[-2:-1].isalpha()]
+        self._encode(new.difference(closed).union(*((w[:-1], w[-1:]) for w in closed)).difference(known))
+        for word in closed:
+            known[word] = known[word[:-1]] + known[word[-1:]]
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
+    def _encode(self, words: set[bytes]) -> None:
+        plain, other = [], []
+        for word in words:
+            text = word.decode()
+            simple = text.isalpha() and (text.isascii() or (text == text.lower() and is_normalized("NFC", text)))
+            (plain if simple else other).append(text)
+        for text, found in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self._known[text.encode()] = np.array(found.ids, dtype="<u4").tobytes()
+        if plain:
+            ids = np.array(self._plain.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, dtype="<u4")
+            joined, start = ids.tobytes(), 0
+            for text, end in zip(plain, (4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist()):
+                self._known[text.encode()] = joined[start:end]
+                start = end
+
+
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> WordwiseTokenizer:
+    """One tokenizer for all tasks of a Python worker."""
+    return WordwiseTokenizer(path)
+
 
 def cut_lengths(tokens: int, capacity: int, least: int) -> list[int]:
     """Lengths of a document's pieces: whole sequences, then exact halves, thirds and so on
@@ -75,7 +110,7 @@ def tokenize_and_cut(documents: DataFrame, key: str, tokenizer_path: str, end_id
     key_type = documents.schema[key].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordwiseTokenizer(tokenizer_path)
+        tokenizer = worker_tokenizer(tokenizer_path)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
