@@ -4,7 +4,6 @@ import os
 
 from touchline.operators import crawl as cr
 from touchline.operators import pages as pg
-from touchline.operators.extract import spread_pages
 from touchline.plans import crawl, history, models, stored
 from touchline.sources.tables import read_table
 
@@ -21,14 +20,19 @@ def test_page_scans_push_kind_filter_and_prune_columns(spark, sf001):
     assert "EqualTo(kind,stats)" in plan and "html" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_small_inputs_are_spread_and_large_ones_kept(spark, sf001):
+def test_pages_are_dealt_out_before_parsing(spark, sf001):
     pages = read_table(spark, sf001, "web_pages")
-    cores = spark.sparkContext.defaultParallelism
-    small = pages.coalesce(1)
-    assert spread_pages(small).rdd.getNumPartitions() == cores
-    many = pages.repartition(cores * 2)
-    assert "Exchange hashpartitioning(page_id" not in _plan(spread_pages(many))
-    assert spread_pages(many).rdd.getNumPartitions() == cores * 2
+    assert "hashpartitioning(page_id" in _plan(pg.stat_blocks(pages))
+
+
+def test_newest_page_per_url_moves_html_by_url_only(spark, sf001):
+    plan = _plan(cr.latest_page_per_url(read_table(spark, sf001, "web_pages")))
+    by_page = [line for line in plan.splitlines() if "Exchange hashpartitioning(url" in line and "page_id" in line.split("]")[0]]
+    assert "partial_max_by" in plan
+    # The exchange that counts distinct pages has no max_by, so no html, below it.
+    for line in by_page:
+        below = plan[plan.index(line):].split("FileScan")[1].split("\n")[0]
+        assert "html" not in below
 
 
 def test_no_cartesian_or_nested_loop_joins(spark, data_dir):

@@ -60,13 +60,6 @@ def test_fetch_windows_match_sql(spark, odd_root, tmp_path, steps, compact):
     assert_same(sp.fetch_windows_table(spark, table), odd_root, FETCH_WINDOWS_SQL)
 
 
-def test_fetch_windows_with_generous_watermark_match_sql(spark, odd_root, tmp_path):
-    chunks = land(spark, odd_root, tmp_path)
-    table = run(spark, chunks, str(tmp_path), sp.start_fetch_windows, [[0, 1, 2, 3]],
-                allowed_lateness="3650 days")
-    assert_same(sp.fetch_windows_table(spark, table), odd_root, FETCH_WINDOWS_SQL)
-
-
 def test_latest_standings_equal_batch(spark, odd_root, tmp_path):
     chunks = land(spark, odd_root, tmp_path)
     table = run(spark, chunks, str(tmp_path), sp.start_latest_standings, [[0, 1], [2, 3]])

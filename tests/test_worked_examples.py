@@ -1,18 +1,16 @@
 """Worked examples on rows built by the test (team names are made up)."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from touchline.operators import features as feat
 from touchline.operators import history as hist
 
 
-@pytest.mark.parametrize("max_starts", [1024, 2])
-def test_season_blocks_example(spark, max_starts):
-    ids = [7, 1, 2, 1, 1, 1, 1]
+def test_season_blocks_example(spark):
+    ids = [7, 1, 2, 1, 1, 1, 1, 1, 2, 1]
     df = spark.createDataFrame([(i + 1, 5, v) for i, v in enumerate(ids)], "rid long, league long, id long")
-    got = [r.season for r in hist.season_blocks(df, max_starts=max_starts).orderBy("rid").collect()]
-    assert got == [None, "2024/25", "2024/25", "2023/24", "2022/23", "2021/22", None]
+    got = [r.season for r in hist.season_blocks(df).orderBy("rid").collect()]
+    assert got == [None, "2024/25", "2024/25", "2023/24", "2022/23", "2021/22", None, None, None, None]
 
 
 def _tm(spark, rows):

@@ -25,9 +25,10 @@ def latest_page_per_url(pages: DataFrame) -> DataFrame:
     """Newest usable copy of every url and the number of distinct fetches of it."""
     row = F.struct(*[F.col(c) for c in PAGE_FIELDS])
     order = F.when(usable_html(), F.struct(F.col("fetched_at"), F.col("page_id")))
-    agg = pages.groupBy("url").agg(F.max_by(row, order).alias("_r"),
-                                   F.count_distinct("page_id").alias("fetches"))
-    return agg.filter(F.col("_r").isNotNull()).select(
+    # Counting distinct pages in the same aggregate would shuffle the html of every page.
+    newest = pages.groupBy("url").agg(F.max_by(row, order).alias("_r")).filter(F.col("_r").isNotNull())
+    fetches = pages.groupBy("url").agg(F.count_distinct("page_id").alias("fetches"))
+    return newest.join(fetches, "url").select(
         "url", "_r.page_id", "_r.league", "_r.season", "_r.kind", "_r.fetched_at", "_r.html", "fetches")
 
 

@@ -50,6 +50,8 @@ STANDINGS_SCHEMA = T.StructType(struct(PAGE_SPEC + ", has_html boolean, has_body
                                 + [T.StructField("rows", TABLE_ROW_TYPE)])
 VALUES_SCHEMA = struct(PAGE_SPEC + ", pos int, n_cells int, team string, age_text string, "
                        "avg_value_text string, total_value_text string")
+VALUE_PAGES_SCHEMA = T.StructType(struct(PAGE_SPEC + ", has_html boolean, has_table boolean").fields
+                                  + [T.StructField("rows", T.ArrayType(T.StructType(VALUES_SCHEMA.fields[5:])))])
 PROBE_SCHEMA = struct(PAGE_SPEC + ", kind string, reason string")
 
 
@@ -121,6 +123,10 @@ def values_rows(root: Node) -> list[dict]:
     return out
 
 
+def values_page(root: Node) -> dict:
+    return {"has_table": root.find(tag="table", cls="items") is not None, "rows": values_rows(root)}
+
+
 def has_markup(kind: str, root: Node) -> bool:
     """Whether a page carries the markup its kind needs."""
     if kind == "results":
@@ -170,28 +176,26 @@ def _per_page(page_of, schema, empty: dict):
     return run
 
 
-def spread_pages(source: DataFrame) -> DataFrame:
-    """Give the Python parse at least one task per core.
+def _parsed(source: DataFrame, run, schema: T.StructType) -> DataFrame:
+    """Run ``run`` over ``source``, spread by page.
 
-    Parsing is CPU-bound. A scan with fewer splits than the cluster has cores (a small
-    table stored as one row group) would parse on a few cores only, so such input is
-    hash-partitioned by ``page_id`` first; large inputs keep their scan splits and are
-    not shuffled. Streams keep their micro-batch partitioning.
+    Parsing costs far more than moving a page, so pages are dealt out by ``page_id``
+    whatever the scan's splits are; streams keep their micro-batch partitioning. The
+    fetch time crosses to Python as microseconds, which no time zone can change.
     """
-    if source.isStreaming:
-        return source
-    cores = source.sparkSession.sparkContext.defaultParallelism
-    if source.rdd.getNumPartitions() < cores:
-        return source.repartition(cores, "page_id")
-    return source
+    spread = source if source.isStreaming else source.repartition("page_id")
+    numbers = spread.withColumn("fetched_at", F.unix_micros("fetched_at"))
+    as_numbers = T.StructType([T.StructField(f.name, T.LongType()) if f.name == "fetched_at" else f
+                               for f in schema.fields])
+    return numbers.mapInPandas(run, as_numbers).withColumn("fetched_at", F.timestamp_micros("fetched_at"))
 
 
 def _source(pages: DataFrame, kind: str) -> DataFrame:
-    return spread_pages(pages.filter(F.col("kind") == kind).select(*PAGE_COLUMNS))
+    return pages.filter(F.col("kind") == kind).select(*PAGE_COLUMNS)
 
 
 def _extract(pages: DataFrame, kind: str, rows_of, schema) -> DataFrame:
-    return _source(pages, kind).mapInPandas(_page_rows(rows_of, schema), schema)
+    return _parsed(_source(pages, kind), _page_rows(rows_of, schema), schema)
 
 
 def extract_results(pages: DataFrame) -> DataFrame:
@@ -201,14 +205,14 @@ def extract_results(pages: DataFrame) -> DataFrame:
 
 def extract_stat_pages(pages: DataFrame) -> DataFrame:
     """One row per statistics page: ``has_label`` and its usable blocks."""
-    return _source(pages, "stats").mapInPandas(
-        _per_page(stats_page, STATS_SCHEMA, {"has_label": False, "blocks": []}), STATS_SCHEMA)
+    return _parsed(_source(pages, "stats"), _per_page(
+        stats_page, STATS_SCHEMA, {"has_label": False, "blocks": []}), STATS_SCHEMA)
 
 
 def extract_standings_pages(pages: DataFrame) -> DataFrame:
     """One row per league-table page: ``has_html``, ``has_body`` and its raw rows."""
-    return _source(pages, "standings").mapInPandas(
-        _per_page(standings_page, STANDINGS_SCHEMA, {"has_body": False, "rows": []}), STANDINGS_SCHEMA)
+    return _parsed(_source(pages, "standings"), _per_page(
+        standings_page, STANDINGS_SCHEMA, {"has_body": False, "rows": []}), STANDINGS_SCHEMA)
 
 
 def extract_market_values(pages: DataFrame) -> DataFrame:
@@ -216,6 +220,12 @@ def extract_market_values(pages: DataFrame) -> DataFrame:
     return _extract(pages, "values", values_rows, VALUES_SCHEMA)
 
 
+def extract_value_pages(pages: DataFrame) -> DataFrame:
+    """One row per squad-value page: ``has_html``, ``has_table`` and its raw rows."""
+    return _parsed(_source(pages, "values"), _per_page(
+        values_page, VALUE_PAGES_SCHEMA, {"has_table": False, "rows": []}), VALUE_PAGES_SCHEMA)
+
+
 def _probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     names = [f.name for f in PROBE_SCHEMA.fields]
     for pdf in batches:
@@ -237,4 +247,4 @@ def _probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def probe_pages(pages: DataFrame) -> DataFrame:
     """Every page row with why it cannot yield data (NULL when it can)."""
-    return spread_pages(pages.select(*PAGE_COLUMNS, "kind")).mapInPandas(_probe, PROBE_SCHEMA)
+    return _parsed(pages.select(*PAGE_COLUMNS, "kind"), _probe, PROBE_SCHEMA)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.text import next_season, percent_number
-from touchline.operators.sequence import running_aggregate
 
 # Season labels of the stacked blocks of the merged history, newest block first.
 STACKED_SEASONS = ("2024/25", "2023/24", "2022/23", "2021/22")
@@ -33,32 +32,23 @@ RATING_BASE = 2000
 RATING_STEP = 25
 
 
-def season_blocks(merged: DataFrame, seasons: Sequence[str] = STACKED_SEASONS,
-                  max_starts: int = 1024) -> DataFrame:
+def season_blocks(merged: DataFrame, seasons: Sequence[str] = STACKED_SEASONS) -> DataFrame:
     """Season of every merged row from where ``id`` restarts at 1, in ``rid`` order.
 
     block = number of rows of the league with ``id = 1`` at or before the row, minus
-    one; block i is ``seasons[i]``, any other block has a NULL season. The rows with
-    ``id = 1`` mark season starts, one per stored season, so each league's sorted list
-    of start ``rid`` values is small and a row's block is a lookup in it, with no window
-    over the league. Should a league ever hold more than ``max_starts`` starts, the
-    count is taken as an exact running sum computed range by range instead.
+    one; block i is ``seasons[i]``, any other block has a NULL season. Only a league's
+    first ``len(seasons) + 1`` starts can change a label, so those few are kept and a
+    row's block is a lookup in them, with no window over the league.
     """
-    starts = (merged.filter(F.col("id") == 1).groupBy("league")
-              .agg(F.array_sort(F.collect_list("rid")).alias("_starts")))
-    most = starts.agg(F.max(F.size("_starts")).alias("m")).first()["m"] or 0
+    order = Window.partitionBy("league").orderBy("rid")
+    starts = (merged.filter(F.col("id") == 1).select("league", "rid")
+              .withColumn("_start", F.row_number().over(order)).filter(F.col("_start") <= len(seasons) + 1)
+              .groupBy("league").agg(F.collect_list("rid").alias("_starts")))
     labels = F.array(*[F.lit(s) for s in seasons])
-
-    def label(block):
-        return F.when((block >= 0) & (block < len(seasons)), F.get(labels, block.cast("int")))
-
-    if most > max_starts:
-        counted = running_aggregate(merged, ["league"], "rid",
-                                    F.when(F.col("id") == 1, 1).otherwise(0), "sum", "_n", spacing="width")
-        return counted.withColumn("season", label(F.col("_n") - 1)).drop("_n")
     rid = F.col("rid")
-    counted = F.coalesce(F.size(F.filter("_starts", lambda s: s <= rid)), F.lit(0))
-    return merged.join(starts, "league", "left").withColumn("season", label(counted - 1)).drop("_starts")
+    block = F.coalesce(F.size(F.filter("_starts", lambda s: s <= rid)), F.lit(0)) - 1
+    season = F.when((block >= 0) & (block < len(seasons)), F.get(labels, block))
+    return merged.join(starts, "league", "left").withColumn("season", season).drop("_starts")
 
 
 def resolve_measures(columns: Sequence[str], synonyms: dict = MEASURE_SYNONYMS) -> dict:

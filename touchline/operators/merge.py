@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.matches import dedup_match_stats, season_sequence
 from touchline.operators.standings import final_table_rows
+from touchline.session import cut_lineage
 
 MATCH_COLUMNS = (
     "id", "match_id", "home_team", "away_team", "home_score", "away_score", "xg_home", "xg_away",
@@ -35,10 +36,11 @@ def unique_team_values(values: DataFrame) -> DataFrame:
 def merge_season_tables(ms: DataFrame, standings: DataFrame, values: DataFrame) -> DataFrame:
     """The merged history: one row per stored match with both clubs' data, numbered
     ``rid`` 1.. per league by season descending, id, then match_id."""
-    matches = dedup_match_stats(ms).select("league", "season", *MATCH_COLUMNS)
+    matches = cut_lineage(dedup_match_stats(ms).select("league", "season", *MATCH_COLUMNS))
     table = final_table_rows(standings).select("league", "season", "team_name", *TABLE_COLUMNS)
     squad = unique_team_values(values)
-    out = matches
+    # Numbering reads its input several times, so it runs on the stored matches alone.
+    out = season_sequence(matches, "rid", ["id", "match_id"])
     for side in ("home", "away"):
         t = table.select(
             "league", "season", F.col("team_name").alias(f"{side}_team"),
@@ -48,7 +50,6 @@ def merge_season_tables(ms: DataFrame, standings: DataFrame, values: DataFrame)
                          *[F.col(c).alias(f"{side}_{c}") for c in VALUE_COLUMNS])
         out = out.join(t, ["league", "season", f"{side}_team"], "left")
         out = out.join(v, ["league", "season", f"{side}_team"], "left")
-    out = season_sequence(out, "rid", ["id", "match_id"])
     return out.select(
         "league", "season", "rid", *MATCH_COLUMNS,
         *[f"home_{c}" for c in VALUE_COLUMNS], *[f"away_{c}" for c in VALUE_COLUMNS],

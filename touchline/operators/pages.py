@@ -14,7 +14,8 @@ from touchline.functions.text import (
     INTEGER_RE, decimal_comma, decimal_or_null, int_or_null, link_match_id, money_millions,
     stats_match_id)
 from touchline.operators.extract import (
-    extract_market_values, extract_results, extract_standings_pages, extract_stat_pages, probe_pages)
+    extract_market_values, extract_results, extract_standings_pages, extract_stat_pages, extract_value_pages,
+    probe_pages)
 from touchline.operators.matches import league_table
 from touchline.operators.standings import split_goals
 
@@ -321,24 +322,38 @@ def parsed_market_values(pages: DataFrame) -> DataFrame:
                        "market_value_avg_mil_eur", "market_value_total_mil_eur")
 
 
-def market_value_rejects(pages: DataFrame) -> DataFrame:
-    """Squad-value rows whose age or money text cannot be read, with the failing text."""
-    _, bad = split_rejects(_typed_values(market_value_page_rows(pages)), value_checks())
+def value_rejects(bad: DataFrame) -> DataFrame:
+    """Rejected squad-value rows with the text that could not be read."""
     raw = (F.when(F.col("reason") == "age", F.col("age_text"))
            .when(F.col("reason") == "avg_value", F.col("avg_value_text"))
            .otherwise(F.col("total_value_text")))
     return bad.select("page_id", "pos", "league", "season", "team", "reason", raw.alias("raw_text"))
 
 
+def market_value_rejects(pages: DataFrame) -> DataFrame:
+    """Squad-value rows whose age or money text cannot be read, with the failing text."""
+    return value_rejects(split_rejects(_typed_values(market_value_page_rows(pages)), value_checks())[1])
+
+
+def newest_value_pages(pages: DataFrame) -> DataFrame:
+    """The latest value page with a ``table.items`` of each league season, parsed once."""
+    parsed = extract_value_pages(pages).filter("has_table")
+    row = F.struct("page_id", "fetched_at", "rows")
+    return (parsed.groupBy("league", "season").agg(F.max_by(row, latest_order()).alias("_r"))
+            .select("league", "season", "_r.*"))
+
+
+def typed_value_rows(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed and rejected rows of parsed value pages."""
+    rows = parsed.select("league", "season", "page_id", "fetched_at", F.inline("rows")).filter(F.col("n_cells") >= 7)
+    return split_rejects(_typed_values(rows), value_checks())
+
+
 def latest_market_values(pages: DataFrame) -> DataFrame:
     """Typed rows of the latest value page with a ``table.items`` per league season."""
-    probed = (probe_pages(pages.filter(F.col("kind") == "values"))
-              .filter(F.col("reason").isNull()))
-    newest = probed.groupBy("league", "season").agg(F.max(latest_order()).alias("_o"))
-    chosen = newest.select(F.col("_o.page_id").alias("page_id"))
-    return (parsed_market_values(pages).join(chosen, "page_id", "left_semi")
-            .select("league", "season", "page_id", "pos", "team", "avg_age",
-                    "market_value_avg_mil_eur", "market_value_total_mil_eur"))
+    return typed_value_rows(newest_value_pages(pages))[0].select(
+        "league", "season", "page_id", "pos", "team", "avg_age",
+        "market_value_avg_mil_eur", "market_value_total_mil_eur")
 
 
 # ---- any page ------------------------------------------------------------------------

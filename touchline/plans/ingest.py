@@ -9,8 +9,6 @@ finished run already stored (matches by key, league tables by page id).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from touchline.operators import pages as pg
 from touchline.operators.sequence import exact_position
 from touchline.session import cut_lineage, work_path
 from touchline.sources.schemas import MATCH_STATS, STANDINGS, TEAM_MARKET_VALUES, struct
-from touchline.sources.tables import append_table, replace_partitions, scan_table, write_table
+from touchline.sources.tables import append_table, clear_partition, replace_partitions, scan_table, utc_wallclock, write_table
 
 MATCH_KEY = ["league", "season", "match_id"]
 INGESTED_MATCH_COLUMNS = [
@@ -29,10 +27,6 @@ STANDINGS_WITH_PAGE = struct(", ".join(f"{f.name} {f.dataType.simpleString()}" f
                              + ", page_id bigint")
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
 def assign_match_ids(new: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Number new matches 1, 2, ... per league season by match id, continuing after the
     largest ``id`` already stored there (0 if none). A league season holds at most its
@@ -67,7 +61,7 @@ def ingest_match_pages(spark: SparkSession, pages: DataFrame, match_stats_path:
     rid_base = stored.agg(F.coalesce(F.max("rid"), F.lit(0)).alias("b")).first()["b"]
     keyed = new.withColumn("_k", F.xxhash64(*MATCH_KEY))
     numbered = exact_position(keyed, [], "_k", tiebreak=MATCH_KEY, name="_pos", spacing="width")
-    loaded = F.lit(_now()).cast("timestamp_ntz")
+    loaded = utc_wallclock(F.current_timestamp())
     rows = numbered.select((F.lit(rid_base) + F.col("_pos")).alias("rid"), "*").withColumn("loaded_at", loaded)
     append_table(rows.select(*[f.name for f in MATCH_STATS.fields]), match_stats_path)
     write_table(pg.match_page_rejects(pages, rpm, pivot), rejects_path or work_path(spark, "match_page_rejects"))
@@ -95,12 +89,17 @@ def ingest_standings_pages(spark: SparkSession, pages: DataFrame, standings_path
 def load_market_value_pages(spark: SparkSession, pages: DataFrame, values_path: str,
                             rejects_path: str | None = None) -> DataFrame:
     """Replace each (league, season) batch of squad values with the typed rows of its
-    latest value page; report that page's unreadable rows. ``values_path`` is a table
-    partitioned by league and season."""
-    rows = cut_lineage(pg.latest_market_values(pages))
+    latest value page; report that page's unreadable rows. A batch whose page has no
+    readable row ends up empty. ``values_path`` is a table partitioned by league and season."""
+    newest = cut_lineage(pg.newest_value_pages(pages))
+    good, bad = pg.typed_value_rows(newest)
+    rows = cut_lineage(good.select("league", "season", "page_id", "pos", "team", "avg_age",
+                                   "market_value_avg_mil_eur", "market_value_total_mil_eur"))
     layout = [f.name for f in TEAM_MARKET_VALUES.fields]
     replace_partitions(rows.select(*layout), values_path, ["league", "season"])
-    chosen = rows.select("page_id").distinct()
-    rejects = pg.market_value_rejects(pages).join(chosen, "page_id", "left_semi")
-    write_table(rejects, rejects_path or work_path(spark, "market_value_rejects"))
+    batch = ["league", "season"]
+    for emptied in newest.select(*batch).join(rows.select(*batch), batch, "left_anti").toLocalIterator():
+        clear_partition(spark, values_path, emptied.asDict(), struct(", ".join(
+            f"{f.name} {f.dataType.simpleString()}" for f in TEAM_MARKET_VALUES.fields if f.name not in batch)))
+    write_table(pg.value_rejects(bad), rejects_path or work_path(spark, "market_value_rejects"))
     return rows

@@ -7,6 +7,8 @@ touches are read (Catalyst prunes the rest and pushes filters into the scan).
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,13 +17,22 @@ from touchline.sources.schemas import SCHEMAS, UTC_COLUMNS
 
 
 def utc_instant(col: F.Column) -> F.Column:
-    """A zone-less UTC wall-clock value as a timestamp, whatever the session zone."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), col).cast("timestamp")
+    """A zone-less UTC wall-clock value as a timestamp, whatever the session zone.
+
+    The value is taken apart into microseconds since 1970, so hours that a local clock
+    change skips or repeats stay apart.
+    """
+    since = col - F.expr("timestamp_ntz'1970-01-01 00:00:00'")
+    whole = F.extract(F.lit("DAY"), since) * 86_400 + F.extract(F.lit("HOUR"), since) * 3_600 \
+        + F.extract(F.lit("MINUTE"), since) * 60
+    micros = whole.cast("long") * 1_000_000 + (F.extract(F.lit("SECOND"), since) * 1_000_000).cast("long")
+    return F.timestamp_micros(micros)
 
 
 def utc_wallclock(col: F.Column) -> F.Column:
     """The inverse of :func:`utc_instant`: a timestamp as a zone-less UTC value."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), col.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(col).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
 
 
 def scan_table(spark: SparkSession, path: str, schema: T.StructType,
@@ -65,6 +76,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
        .partitionBy(*partition_by).parquet(path))
 
 
+def clear_partition(spark: SparkSession, path: str, partition: dict, schema: T.StructType) -> None:
+    """Replace one partition of the table at ``path`` with no rows. ``schema`` has the
+    columns that the table is not partitioned by."""
+    folder = "/".join(f"{name}={quote(str(value), safe=' ')}" for name, value in partition.items())
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new table and return a scan of what was written."""
     writer = df.write.mode("errorifexists")

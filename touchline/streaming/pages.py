@@ -61,21 +61,15 @@ FETCH_WINDOW_SCHEMA = T.StructType([
     T.StructField("pages", T.LongType()), T.StructField("html_chars", T.LongType())])
 
 
-def fetch_windows(pages: DataFrame, width: str = "1 hour", allowed_lateness: str | None = None) -> DataFrame:
+def fetch_windows(pages: DataFrame, width: str = "1 hour") -> DataFrame:
     """Distinct pages and their html characters per league, kind and fetch-time window.
 
-    Without ``allowed_lateness`` every page counts however late it arrives (the page-id
-    state is kept for good). With it (for example the largest ``page_lateness`` seen,
-    plus a margin), a watermark trails the newest fetch time by that much: pages later
-    than that are dropped, and de-duplication and window state older than the watermark
-    are evicted, so state stays bounded.
+    Every page counts however late it arrives, so the ids of all pages seen stay in the
+    stream's state.
     """
     slim = pages.select("page_id", "league", "kind", "fetched_at",
                         F.coalesce(F.length("html"), F.lit(0)).cast("long").alias("chars"))
-    if allowed_lateness:
-        once = slim.withWatermark("fetched_at", allowed_lateness).dropDuplicatesWithinWatermark(["page_id"])
-    else:
-        once = slim.dropDuplicates(["page_id"])
+    once = slim.dropDuplicates(["page_id"])
     agg = once.groupBy("league", "kind", F.window("fetched_at", width).alias("w")).agg(
         F.count(F.lit(1)).alias("pages"), F.sum("chars").alias("html_chars"))
     return agg.select("league", "kind", F.col("w.start").alias("window_start"),
@@ -83,11 +77,9 @@ def fetch_windows(pages: DataFrame, width: str = "1 hour", allowed_lateness: str
 
 
 def start_fetch_windows(pages: DataFrame, table: str, checkpoint: str,
-                        compact_every: int = COMPACT_EVERY,
-                        allowed_lateness: str | None = None) -> StreamingQuery:
+                        compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     sink = upsert_log.sink(table, FETCH_WINDOW_SCHEMA, WINDOW_KEY, compact_every)
-    return _start(fetch_windows(pages, allowed_lateness=allowed_lateness), sink, checkpoint,
-                  "page_fetch_windows")
+    return _start(fetch_windows(pages), sink, checkpoint, "page_fetch_windows")
 
 
 def fetch_windows_table(spark: SparkSession, table: str) -> DataFrame:
@@ -207,14 +199,19 @@ def _match_sink(table: str, stored_matches: DataFrame, compact_every: int):
     """Upsert changed matches: a match with a listing and readable latest statistics
     is stored (keeping an id once given), any other changed match is removed."""
 
+    # The stored table does not change during a run: read it once, not for every batch.
+    stored_keys = cut_lineage(stored_matches.select(*MATCH_KEY).distinct())
+    top_stored = cut_lineage(stored_matches.groupBy("league", "season").agg(F.max("id").alias("_s")))
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The batch comes out of stateful work and is read several times below.
+        batch = cut_lineage(batch)
         # Only the batch's league seasons matter (ids are per league season); the semi
         # join is pushed below the latest-row aggregation, so untouched keys are skipped.
         seasons = batch.select("league", "season").distinct()
         log = upsert_log.current(spark, table, MATCH_SCHEMA, MATCH_KEY, keep_deleted=True).join(
             seasons, ["league", "season"], "left_semi")
-        stored_keys = stored_matches.join(seasons, ["league", "season"], "left_semi").select(*MATCH_KEY).distinct()
         changed = batch.join(stored_keys, MATCH_KEY, "left_anti")
         keep = F.col("listing").isNotNull() & F.col("stats").isNotNull() & F.col("stats.valid")
         rows = changed.select(
@@ -222,8 +219,6 @@ def _match_sink(table: str, stored_matches: DataFrame, compact_every: int):
             *[F.col(f"listing.{c}").alias(c) for c in LISTING_FIELDS],
             *[F.col(f"stats.{c}").alias(c) for c in pg.STAT_COLUMNS])
         known = log.select(*MATCH_KEY, F.col("id").alias("_known"))
-        top_stored = (stored_matches.join(seasons, ["league", "season"], "left_semi")
-                      .groupBy("league", "season").agg(F.max("id").alias("_s")))
         top_log = log.groupBy("league", "season").agg(F.max("id").alias("_l"))
         w = F.row_number().over(Window.partitionBy("league", "season", "_known_null").orderBy("match_id"))
         rows = (rows.join(known, MATCH_KEY, "left")
