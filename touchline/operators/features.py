@@ -108,9 +108,11 @@ def row_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def first_rows(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
-    """The first ``n`` rows in ``order``: a top-n sort, not a full one."""
-    return df.orderBy(*order).limit(n)
+def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence, n: int, name: str = "position") -> DataFrame:
+    """The first ``n`` rows of each group in ``order``, numbered from 1 in ``name``. Tasks
+    drop all others before the shuffle."""
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn(name, number.cast("int")).filter(F.col(name) <= n)
 
 
 def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -7,13 +7,16 @@ keyed by ``league`` first so leagues are processed in parallel.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.text import next_season, percent_number
 
+LOG = logging.getLogger(__name__)
+
 # Season labels of the stacked blocks of the merged history, newest block first.
 STACKED_SEASONS = ("2024/25", "2023/24", "2022/23", "2021/22")
 
@@ -93,6 +96,39 @@ def normalize_percentages(df: DataFrame, cols: Sequence[str] | None = None,
     return df.select(*[percent_number(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
+PERCENT_MEASURES = ("possession", "pass_accuracy", "duels_won")
+
+
+def import_history(export: DataFrame) -> DataFrame:
+    """Seasons, measure names and percentages of a renamed history as the models expect them.
+
+    The columns found to hold percentages are logged. Percentage measures are numbers in any
+    case, also where a column has no value to tell by.
+    """
+    found = resolve_measures(export.columns)
+    numbers = normalize_percentages(export)
+    changed = [c for c, kind in numbers.dtypes if kind != dict(export.dtypes)[c]]
+    LOG.info("percentage columns: %s", ", ".join(changed) or "none")
+    named = season_blocks(numbers).select(
+        "*", *[F.col(c).alias(f"_{base}_{side}") for (base, side), c in found.items()])
+
+    def pair(base: str, kind: str) -> list[Column]:
+        return [F.col(f"_{base}_{side}").cast(kind).alias(f"{base}_{side}") for side in ("home", "away")]
+
+    def percent(base: str) -> list[Column]:
+        names = {side: f"_{base}_{side}" if (base, side) in found else f"{base}_{side}" for side in ("home", "away")}
+        types = dict(named.dtypes)
+        return [(percent_number(F.col(c)) if types[c] == "string" else F.col(c)).alias(f"{base}_{side}")
+                for side, c in names.items()]
+
+    return named.select(
+        "rid", "league", "season", "id", "match_id", "home_team", "away_team",
+        *[F.col(f"_score_{side}").cast("int").alias(f"{side}_score") for side in ("home", "away")],
+        *pair("xg", "double"), *[c for base in PERCENT_MEASURES for c in percent(base)],
+        *pair("corners", "int"), *pair("yellow_cards", "int"),
+        "home_market_value_total_mil_eur", "away_market_value_total_mil_eur", "home_avg_age", "away_avg_age")
+
+
 def possession_numeric(merged: DataFrame) -> DataFrame:
     """Possession text such as ``55%`` as numbers on a 0-100 scale (NULL if unreadable)."""
     return merged.select(

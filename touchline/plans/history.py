@@ -8,6 +8,7 @@ the job's result as a DataFrame. The season is recovered from the stacked layout
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators import features as feat
 from touchline.operators import history as hist
@@ -96,6 +97,18 @@ def team_match_counts(spark: SparkSession, root: str) -> DataFrame:
     return feat.team_match_counts(team_matches(spark, root))
 
 
+def team_match_preview(spark: SparkSession, root: str, rows: int = 3) -> DataFrame:
+    """The first team-match rows of each league, home rows first, to check the reshaping."""
+    tm = team_matches(spark, root)
+    first = feat.first_rows(tm, ["league"], [F.desc("is_home"), "rid"], rows)
+    return first.select("league", "position", *[c for c in tm.columns if c != "league"])
+
+
+def import_renamed_history(spark: SparkSession, root: str) -> DataFrame:
+    """A merged history with other column names in the layout that the models read."""
+    return hist.import_history(read_table(spark, root, "merged_export"))
+
+
 def home_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Home-match profiles: the final-rank regressor's rows."""
     return feat.home_profiles(_merged(spark, root))

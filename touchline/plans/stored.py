@@ -7,11 +7,14 @@ session's checkpoint folder) and return a scan of what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from touchline.operators import form as fm
 from touchline.operators import matches as mt
 from touchline.operators import merge as mg
+from touchline.operators import names as nm
 from touchline.operators import standings as sd
-from touchline.session import work_path
+from touchline.session import cut_lineage, work_path
 from touchline.sources.tables import read_table, write_table
 
 
@@ -84,3 +87,21 @@ def merge_season_tables(spark: SparkSession, root: str, out_path: str | None = N
     """Write the merged history partitioned by season and return a scan of it."""
     return write_table(merged_history(spark, root),
                        out_path or work_path(spark, "merged_history"), partition_by=["season"])
+
+
+def prematch_form(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored match with both teams' form just before kick-off."""
+    return fm.prematch_form(mt.dedup_match_stats(read_table(spark, root, "match_stats")),
+                            read_table(spark, root, "match_calendar"))
+
+
+def team_name_aliases(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """The results site's name of every squad-value name. Also writes the merged history
+    with squad values looked up through these aliases."""
+    matches, values = read_table(spark, root, "match_stats"), read_table(spark, root, "team_market_values")
+    aliases = cut_lineage(nm.team_name_aliases(matches, values))
+    named = aliases.filter("team IS NOT NULL").select("league", "season", F.col("value_name").alias("team"), F.col("team").alias("club"))
+    renamed = values.join(named, ["league", "season", "team"], "left").withColumn("team", F.coalesce("club", "team")).drop("club")
+    write_table(mg.merge_season_tables(matches, read_table(spark, root, "standings"), renamed),
+                out_path or work_path(spark, "merged_history_with_aliases"), partition_by=["season"])
+    return aliases

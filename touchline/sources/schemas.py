@@ -68,13 +68,29 @@ WEB_PAGES = T.StructType(_fields(
     "page_id bigint, league bigint, season string, kind string, url string, "
     "fetched_at timestamp_ntz, html string"))
 
+# The merged history as another exporter names its columns.
+MERGED_EXPORT = T.StructType(_fields(
+    "rid bigint, league bigint, id bigint, match_id string, home_team string, away_team string, "
+    "home_goals int, away_goals int, xg_home double, xg_away double, poss_home string, poss_away string, "
+    "pass_accuracy_home string, pass_accuracy_away string, duels_won_home string, duels_won_away string, "
+    "corner_home int, corner_away int, yellows_home int, yellows_away int, "
+    "home_market_value_total_mil_eur double, away_market_value_total_mil_eur double, "
+    "home_avg_age double, away_avg_age double"))
+
+MATCH_CALENDAR = T.StructType(_fields(
+    "entry_id bigint, league bigint, season string, match_id string, round int, home_team string, "
+    "away_team string, kickoff_at timestamp_ntz, listed_at timestamp_ntz"))
+
 SCHEMAS: dict[str, T.StructType] = {
     "match_stats": MATCH_STATS,
     "standings": STANDINGS,
     "team_market_values": TEAM_MARKET_VALUES,
     "all_merged_data": ALL_MERGED_DATA,
     "web_pages": WEB_PAGES,
+    "merged_export": MERGED_EXPORT,
+    "match_calendar": MATCH_CALENDAR,
 }
 
 # Columns that carry a wall-clock UTC time and are exposed as timestamps.
-UTC_COLUMNS = {"match_stats": ["loaded_at"], "web_pages": ["fetched_at"]}
+UTC_COLUMNS = {"match_stats": ["loaded_at"], "web_pages": ["fetched_at"],
+               "match_calendar": ["kickoff_at", "listed_at"]}
