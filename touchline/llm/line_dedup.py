@@ -5,7 +5,8 @@ same passage is found when it is wrapped differently or starts in the middle of
 
 1. Every line is hashed. Of each two neighbouring pairs of lines the one with the smaller
    hash is selected (winnowing), so any three lines in a row share a fingerprint wherever
-   they occur; lines of ``LONG_LINE`` words or more are fingerprints of their own.
+   they occur. Runs of fewer lines can only be long enough with a long line: pairs with a
+   line of half of ``min_words`` are always selected, and so is a line of ``min_words``.
 2. Positions of equal fingerprints are joined to the first of them.
 3. Each match is extended both ways along the two documents, line by line.
 4. Runs of at least ``min_words`` words are deleted from the later document.
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 
 from touchline.llm.store import materialise
 
-LONG_LINE = 16
 _MARK = "\x01"
 _BLANK = " \t\r\n\x0b\x0c"
 
@@ -54,32 +54,64 @@ def _identity(key: str) -> Column:
     return F.xxhash64(F.col(key), F.col("text"))
 
 
-def _fingerprints(lines: DataFrame) -> DataFrame:
-    """``print``, ``doc``, ``order`` and ``pos`` (the line's number among the compared ones)."""
+def _fingerprints(lines: DataFrame, min_words: int) -> DataFrame:
+    """``print``, ``doc`` and ``pos`` (the line's number among the compared ones).
+
+    ``low`` and ``high`` count the document's words before and after the lines that a run
+    can reach without holding another fingerprint: one more on each side.
+    """
     size = F.size("hash")
     pairs = F.when(size > 1, F.transform(F.sequence(F.lit(1), size - 1), lambda i: F.xxhash64(
         F.element_at("hash", i), F.element_at("hash", i + 1)))).otherwise(F.array().cast("array<bigint>"))
     largest = F.lit(2**63 - 1)
+
+    def words(i: Column) -> Column:
+        return F.coalesce(F.get("words", i), F.lit(0))
+
+    def upto(i: Column) -> Column:
+        return F.when(i < 0, 0).otherwise(F.coalesce(F.get("upto", i), F.element_at("upto", -1)))
+
     selected = F.transform("pairs", lambda p, i: F.when(
-        (p <= F.coalesce(F.get("pairs", i + 1), largest)) | (p <= F.coalesce(F.get("pairs", i - 1), largest)),
-        F.struct(p.alias("print"), i.alias("pos"))))
-    long = F.transform("hash", lambda h, i: F.when(
-        F.get("words", i) >= LONG_LINE, F.struct(h.alias("print"), i.alias("pos"))))
-    both = F.filter(F.concat(selected, long), lambda x: x.isNotNull())
-    return (lines.withColumn("pairs", pairs).select("doc", "order", F.explode(both).alias("x"))
-            .select("x.print", "doc", "order", "x.pos"))
+        (p <= F.coalesce(F.get("pairs", i + 1), largest)) | (p <= F.coalesce(F.get("pairs", i - 1), largest))
+        | (F.greatest(words(i), words(i + 1)) >= min_words / 2),
+        F.struct(p.alias("print"), i.alias("pos"), upto(i - 2).alias("low"), upto(i + 2).alias("high"))))
+    alone = F.transform("hash", lambda h, i: F.when(
+        words(i) >= min_words, F.struct(h.alias("print"), i.alias("pos"), upto(i - 1).alias("low"), upto(i).alias("high"))))
+    both = F.filter(F.concat(selected, alone), lambda x: x.isNotNull())
+    sums = F.aggregate("words", F.array().cast("array<int>"), lambda total, n: F.concat(
+        total, F.array(F.coalesce(F.try_element_at(total, F.lit(-1)), F.lit(0)) + n)))
+    return (lines.withColumn("pairs", pairs).withColumn("upto", sums)
+            .select("doc", F.explode(both).alias("x")).select("x.print", "doc", "x.pos", "x.low", "x.high"))
+
+
+def _in_long_groups(repeated: DataFrame, min_words: int) -> DataFrame:
+    """``repeated`` fingerprints that can be part of a run of ``min_words``.
+
+    Those of one run lie two lines apart at most, so neighbours that reach too few words
+    together are left out.
+    """
+    ordered = Window.partitionBy("doc").orderBy("pos")
+    group = Window.partitionBy("doc", "group")
+    return (repeated.withColumn("starts", (F.col("pos") - F.lag("pos", 1, -9).over(ordered) > 2).cast("int"))
+            .withColumn("group", F.sum("starts").over(ordered))
+            .withColumn("reach", F.max("high").over(group) - F.min("low").over(group))
+            .where(F.col("reach") >= min_words).select("print", "doc", "pos"))
 
 
-def repeated_runs(documents: DataFrame, key: str = "doc_id", min_words: int = 32) -> DataFrame:
+def repeated_runs(documents: DataFrame, key: str = "doc_id", min_words: int = 25) -> DataFrame:
     """Runs of lines to delete: ``doc`` (a hash of key and text), ``first_line`` and
     ``last_line`` as numbered by :func:`split_lines` from 0, and the run's ``words``."""
-    lines = materialise(_hashed_lines(documents, key), "lines")
-    prints = _fingerprints(lines)
+    # Hashing lines again is cheaper than keeping them: they take a third of the corpus.
+    lines = _hashed_lines(documents, key)
+    prints = _fingerprints(lines, min_words)
+    # Most fingerprints occur once; only the others are worth carrying further.
+    shared = prints.groupBy("print").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = materialise(_in_long_groups(prints.join(shared, "print", "left_semi"), min_words), "fingerprints")
+    repeated = repeated.join(lines.select("doc", "order"), "doc")
     position = F.struct("order", "doc", "pos")
-    first = (prints.groupBy("print").agg(F.min(position).alias("first"), F.max(position).alias("last"))
-             .where(~F.col("first").eqNullSafe(F.col("last"))).drop("last"))
+    first = repeated.groupBy("print").agg(F.min(position).alias("first"))
     # One row for each pair of documents and distance between their matching lines.
-    matches = (prints.join(first, "print").where(~position.eqNullSafe(F.col("first")))
+    matches = (repeated.join(first, "print").where(~position.eqNullSafe(F.col("first")))
                .select("doc", F.col("first.doc").alias("source"), (F.col("pos") - F.col("first.pos")).alias("shift"))
                .distinct())
     later = lines.select("doc", "at", "hash", "words")
@@ -98,7 +130,7 @@ def repeated_runs(documents: DataFrame, key: str = "doc_id", min_words: int = 32
             .groupBy("doc", "first_line", "last_line").agg(F.max("words").alias("words")))
 
 
-def delete_repeated_runs(documents: DataFrame, key: str = "doc_id", min_words: int = 32) -> DataFrame:
+def delete_repeated_runs(documents: DataFrame, key: str = "doc_id", min_words: int = 25) -> DataFrame:
     """``documents`` without the repeated runs in ``text``, and ``lines_deleted``.
 
     Other columns pass through; one named lines_deleted is replaced.

@@ -43,8 +43,7 @@ LIKE, OF = 3, 4
 LARGEST_LIGHT = 10
 #: Work of verifying the pairs of one inverted-list entry, against that of one subset.
 ENTRY_COST = 8
-#: Share of all documents from which on a shingle counts as frequent, and how many may.
-FREQUENT_SHARE = 1 / 2000
+#: How many shingles may count as frequent.
 MOST_FREQUENT = 1_000_000
 STAR_ROUNDS = 3
 _CANDIDATE_BITS = 1 << 23
@@ -125,7 +124,7 @@ def describe(documents: DataFrame, key: str) -> DataFrame:
             tokens = np.sort(np.concatenate(sets)) if sets else np.zeros(0, dtype=np.uint64)
             starts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1])) if len(tokens) else tokens
             counts = np.diff(np.append(starts, len(tokens)))
-            often = counts >= max(2, int(FREQUENT_SHARE * len(sets)))
+            often = counts > 1
             yield pd.DataFrame({"doc": pd.array([None] * int(often.sum()), dtype="Int64"), "size": counts[often],
                                 "digest": None, "token": _as_long(tokens[starts[often]]) if len(tokens) else []})
 
@@ -133,10 +132,9 @@ def describe(documents: DataFrame, key: str) -> DataFrame:
             .mapInPandas(read, "doc long, size long, digest binary, token long"))
 
 
-def _frequent(described: DataFrame, documents: int) -> np.ndarray:
+def _frequent(described: DataFrame) -> np.ndarray:
     """Sorted hashes of frequent shingles. Only the order of lists depends on them."""
     rows = (described.where("doc is null").groupBy("token").agg(F.sum("size").alias("n"))
-            .where(F.col("n") >= max(3, int(FREQUENT_SHARE * documents)))
             .orderBy(F.desc("n"), "token").limit(MOST_FREQUENT).select("token").toPandas())
     return np.sort(rows["token"].to_numpy(dtype=np.int64).view(np.uint64))
 
@@ -193,51 +191,71 @@ def _similar(a: str, b: str) -> Column:
     return F.least(a, b) * OF >= F.greatest(a, b) * LIKE
 
 
-class _Verifier:
-    """Whole sets of the documents that met another one, for checking pairs."""
-
-    def __init__(self, documents: DataFrame, key: str, candidates: DataFrame):
-        # A bitmap of fixed size says whose sets are needed; a few others may slip in.
-        place = F.pmod(F.xxhash64("doc"), F.lit(_CANDIDATE_BITS))
-        rows = (candidates.select((place + 1).alias("place")).distinct()
-                .groupBy(F.bitmap_bucket_number("place").alias("bucket"))
-                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
-        bitmap = np.zeros((_CANDIDATE_BITS // 8 // _BUCKET_BYTES, _BUCKET_BYTES), dtype=np.uint8)
-        for row in rows:
-            bitmap[row["bucket"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
-        shared = documents.sparkSession.sparkContext.broadcast(bitmap.ravel())
-
-        def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            wanted = np.unpackbits(shared.value, bitorder="little")
-            for batch in batches:
-                part = batch[wanted[batch["place"].to_numpy()] == 1]
-                yield pd.DataFrame({"doc": part["doc"], "tokens": [
-                    np.unique(shingles(t).astype(np.uint32)).tobytes() for t in part["text"]]})
-
-        self._sets = materialise(
-            documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), "text")
-            .select("doc", "text", place.alias("place")).mapInPandas(sets, "doc long, tokens binary")
-            .dropDuplicates(["doc"]), "sets")
-
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """Those of ``pairs`` (``a``, ``b``) that are similar."""
-        first = self._sets.select(F.col("doc").alias("a"), F.col("tokens").alias("a_tokens"))
-        second = self._sets.select(F.col("doc").alias("b"), F.col("tokens").alias("b_tokens"))
-
-        def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                similar = []
-                for a, b in zip(batch["a_tokens"], batch["b_tokens"]):
-                    both = np.sort(np.concatenate([np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)]))
-                    common = int((both[1:] == both[:-1]).sum())
-                    similar.append(OF * common >= LIKE * (len(both) - common))
-                yield batch.loc[similar, ["a", "b"]]
-
-        return pairs.join(first, "a").join(second, "b").mapInPandas(check, "a long, b long")
-
-
-def _with_components(entries: DataFrame, links: DataFrame) -> DataFrame:
-    components = connected_components(links)
+def _enough_lists(a: str, b: str, common: str) -> Column:
+    """Whether sets that share this many list entries can still be similar.
+
+    All that two sets share among the first shingles of both is on lists; what follows can
+    add no more than the rest of the set whose entries end first.
+    """
+    least = F.floor((LIKE * (F.col(a) + F.col(b)) + LIKE + OF - 1) / (LIKE + OF))
+    rest = F.floor((LIKE * F.greatest(a, b) + OF - 1) / OF) - 1
+    return F.col(common) >= least - rest
+
+
+def _sets(documents: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``doc`` and ``tokens`` (sorted 32-bit hashes) of the documents ``wanted``.
+
+    A bitmap of fixed size says whose sets are needed; a few others may slip in.
+    """
+    place = F.pmod(F.xxhash64("doc"), F.lit(_CANDIDATE_BITS))
+    rows = (wanted.select((place + 1).alias("place")).distinct()
+            .groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
+    bitmap = np.zeros((_CANDIDATE_BITS // 8 // _BUCKET_BYTES, _BUCKET_BYTES), dtype=np.uint8)
+    for row in rows:
+        bitmap[row["bucket"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    shared = documents.sparkSession.sparkContext.broadcast(bitmap.ravel())
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits = np.unpackbits(shared.value, bitorder="little")
+        for batch in batches:
+            part = batch[bits[batch["place"].to_numpy()] == 1]
+            yield pd.DataFrame({"doc": part["doc"], "tokens": [
+                np.unique(shingles(t).astype(np.uint32)).tobytes() for t in part["text"]]})
+
+    return materialise(
+        documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), "text")
+        .select("doc", "text", place.alias("place")).mapInPandas(read, "doc long, tokens binary")
+        .dropDuplicates(["doc"]), "sets")
+
+
+def _verified(documents: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose whole sets are similar."""
+    pairs = materialise(pairs, "pairs")
+    if pairs.isEmpty():
+        return pairs
+    sets = _sets(documents, key, pairs.select(F.col("a").alias("doc")).union(pairs.select("b")))
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            similar = []
+            for a, b in zip(batch["a_tokens"], batch["b_tokens"]):
+                both = np.sort(np.concatenate([np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)]))
+                common = int((both[1:] == both[:-1]).sum())
+                similar.append(OF * common >= LIKE * (len(both) - common))
+            yield batch.loc[np.array(similar, dtype=bool), ["a", "b"]]
+
+    joined = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("tokens").alias("a_tokens")), "a")
+              .join(sets.select(F.col("doc").alias("b"), F.col("tokens").alias("b_tokens")), "b"))
+    return materialise(joined.mapInPandas(check, "a long, b long"), "similar")
+
+
+def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Components once ``links`` are added to them."""
+    return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
+
+
+def _with_components(entries: DataFrame, components: DataFrame) -> DataFrame:
     return (entries.join(components, entries["doc"] == components["node"], "left").drop("node")
             .withColumn("component", F.coalesce("component", "doc")))
 
@@ -250,17 +268,26 @@ def _open_lists(entries: DataFrame) -> DataFrame:
 
 
 def _one_partner_each(entries: DataFrame, salt: int) -> DataFrame:
-    """For every document one partner from its lists, the same for all documents of a group."""
+    """For every document the partner that heads most of its lists, if it may be similar.
+
+    First, lists are headed by the document that shares most of its shingles, which is as a
+    rule the one that the others were copied from; later by one that ``salt`` picks.
+    """
     order = F.xxhash64("doc", F.lit(salt))
+    if salt == 0:
+        shared = entries.groupBy("doc").agg((-F.count("*") / F.first("size")).alias("order"))
+        entries, order = entries.join(shared, "doc"), F.col("order")
     heads = entries.groupBy("key").agg(F.min(F.struct(
         order.alias("order"), F.col("doc").alias("b"), F.col("size").alias("b_size"),
         F.col("component").alias("b_component"))).alias("head"))
     return (entries.join(heads, "key").where("component != head.b_component").where(_similar("size", "head.b_size"))
-            .groupBy(F.col("doc").alias("a")).agg(F.min("head").alias("head")).select("a", "head.b"))
+            .groupBy("doc", "size", "head.b", "head.b_size").agg(F.count("*").alias("common"))
+            .where(_enough_lists("size", "b_size", "common"))
+            .groupBy(F.col("doc").alias("a")).agg(F.max_by("b", F.struct("common", "b")).alias("b")))
 
 
 def _all_unconnected(entries: DataFrame) -> DataFrame:
-    """Every pair that meets on a list and isn't connected, each once.
+    """Every pair that meets on enough lists and isn't connected, each once.
 
     The largest component of a list is never paired with itself.
     """
@@ -271,8 +298,10 @@ def _all_unconnected(entries: DataFrame) -> DataFrame:
     other = marked.select("key", F.col("doc").alias("b"), F.col("size").alias("b_size"),
                           F.col("component").alias("b_component"), (F.col("component") == F.col("main")).alias("b_main"))
     return (rest.join(other, "key").where("component != b_component and (b_main or doc < b)")
-            .where(_similar("size", "b_size")).select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b"))
-            .distinct())
+            .where(_similar("size", "b_size"))
+            .groupBy(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b"))
+            .agg(F.count("*").alias("common"), F.first("size").alias("size"), F.first("b_size").alias("b_size"))
+            .where(_enough_lists("size", "b_size", "common")).select("a", "b"))
 
 
 def similar_groups(documents: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -290,17 +319,21 @@ def similar_groups(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     twins = full.join(first, "digest").where("doc != first").select(F.col("doc").alias("a"), F.col("first").alias("b"))
     twins = materialise(twins.distinct(), "equal-sets")
 
-    keys = _keys(documents, key, boundary, _frequent(described, known.count()))
+    keys = _keys(documents, key, boundary, _frequent(described))
     met = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = keys.join(met, "key", "left_semi")
     shared = materialise(shared.join(twins, shared["doc"] == twins["a"], "left_anti"), "shared-keys")
 
-    links = twins.unionByName(_light_links(shared.where("partner > 0")))
+    components = connected_components(twins.unionByName(_light_links(shared.where("partner > 0"))))
     entries = shared.where("partner = 0").select("key", "doc", "size")
-    verifier = _Verifier(documents, key, entries.select("doc").distinct())
     for salt in range(STAR_ROUNDS):
-        opened = _open_lists(_with_components(entries, links))
-        links = materialise(links.unionByName(verifier.links(_one_partner_each(opened, salt))), "similar")
-    opened = _open_lists(_with_components(entries, links))
-    links = links.unionByName(verifier.links(_all_unconnected(opened)))
-    return (_with_components(known.select("doc", "size"), links).select("doc", "size", "component"))
+        opened = _open_lists(_with_components(entries, components))
+        found = _verified(documents, key, _one_partner_each(opened, salt))
+        if found.isEmpty():
+            break
+        components = _joined(components, found)
+    opened = _open_lists(_with_components(entries, components))
+    found = _verified(documents, key, _all_unconnected(opened))
+    if not found.isEmpty():
+        components = _joined(components, found)
+    return _with_components(known.select("doc", "size"), components).select("doc", "size", "component")

@@ -2,14 +2,33 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.session import work_path
 
 
+PACKAGE = Path(__file__).resolve().parents[1]
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors once a session, as ``--py-files`` would: their
+    Python workers import it, and it need not be installed there."""
+    context = spark.sparkContext
+    if context.applicationId not in _shipped and PACKAGE.is_dir():
+        archive = shutil.make_archive(f"{tempfile.mkdtemp()}/{PACKAGE.name}", "zip", PACKAGE.parent, PACKAGE.name)
+        context.addPyFile(archive)
+        _shipped.add(context.applicationId)
+
+
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Table ``name`` of the table folder ``root``."""
+    ship_package(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
