@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     module, _, function = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"touchline.plans.{module}"), function)
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     result = job(spark, args.root)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
