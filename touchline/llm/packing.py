@@ -37,7 +37,7 @@ class WordwiseTokenizer:
     after another.
     """
 
-    def __init__(self, path: str, kept_words: int = 400_000):
+    def __init__(self, path: str, kept_words: int = 250_000):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)

@@ -80,51 +80,49 @@ def unigram_scores(documents: DataFrame, key: str, trains: str) -> DataFrame:
     common, counts = common_words(rows.where("trains"))
     shared = documents.sparkSession.sparkContext.broadcast((common, counts))
 
-    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            docs, words, times, trains = [], [], [], []
-            for doc, text, training in zip(batch["doc"], batch["text"], batch["trains"]):
-                found, n = np.unique(word_hashes(text), return_counts=True)
-                other = ~_find(found, shared.value[0])[1]
-                words.append(found[other])
-                times.append(n[other])
-                docs.append(np.full(int(other.sum()), doc))
-                trains.append(np.full(int(other.sum()), training))
-            if docs:
-                yield pd.DataFrame({"word": np.concatenate(words), "doc": np.concatenate(docs),
-                                    "n": np.concatenate(times), "trains": np.concatenate(trains)})
-
-    same = Window.partitionBy("word")
-    counted = (rows.mapInPandas(rare, "word long, doc long, n int, trains boolean")
-               .withColumn("count", F.coalesce(F.sum(F.when(F.col("trains"), F.col("n"))).over(same), F.lit(0)))
-               # Each word adds one to the vocabulary, in equal parts from its training texts.
-               .withColumn("texts", F.count(F.when(F.col("trains"), 1)).over(same)))
-    rare_sums = materialise(
-        counted.groupBy("doc").agg(
-            F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("rare_log"),
-            F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("rare_known"),
-            F.sum(F.when(F.col("trains"), 1 / F.col("texts")).otherwise(0)).alias("rare_words")), "rare-words")
-
-    def common_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A row for each rare word of a text, and one with the sums of all others."""
         table, count = shared.value
         logs = np.log10(count + 1.0)
         for batch in batches:
-            sums = []
-            for text in batch["text"]:
-                words = word_hashes(text)
-                at, known = _find(words, table)
+            words, rows_of, times, sums = [], [], [], []
+            for doc, text in zip(batch["doc"], batch["text"]):
+                hashes = word_hashes(text)
+                at, known = _find(hashes, table)
+                rare, n = np.unique(hashes[~known], return_counts=True)
                 at = at[known]
-                sums.append((len(words) + 1, int((count[at] > 0).sum()), float(logs[at].sum())))
-            n, found, log = zip(*sums) if sums else ((), (), ())
-            yield pd.DataFrame({"doc": batch["doc"], "trains": batch["trains"], "n_tokens": n, "known": found, "log": log})
-
-    sums = materialise(rows.mapInPandas(
-        common_sums, "doc long, trains boolean, n_tokens long, known long, log double"), "common-words")
-    ends, tokens = sums.where("trains").agg(F.count("*"), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
-    rare_words = rare_sums.agg(F.coalesce(F.sum("rare_words"), F.lit(0.0))).first()[0]
+                words += [rare, [doc]]
+                times += [n, [0]]
+                rows_of.append(len(rare) + 1)
+                sums.append((len(hashes) + 1, int((count[at] > 0).sum()), float(logs[at].sum())))
+            if not sums:
+                continue
+            last = np.cumsum(rows_of) - 1
+            out = pd.DataFrame({"word": np.concatenate(words), "doc": np.repeat(batch["doc"].to_numpy(), rows_of),
+                                "n": np.concatenate(times), "trains": np.repeat(batch["trains"].to_numpy(), rows_of)})
+            for name, values in zip(("tokens", "known", "log"), zip(*sums)):
+                column = np.zeros(len(out), dtype=np.float64 if name == "log" else np.int64)
+                column[last] = values
+                out[name] = column
+            yield out
+
+    same = Window.partitionBy("word")
+    learned = F.col("trains") & (F.col("n") > 0)
+    counted = (rows.mapInPandas(read, "word long, doc long, n int, trains boolean, tokens long, known long, log double")
+               .withColumn("count", F.coalesce(F.sum(F.when(learned, F.col("n"))).over(same), F.lit(0)))
+               # Each word adds one to the vocabulary, in equal parts from its training texts.
+               .withColumn("texts", F.count(F.when(learned, 1)).over(same)))
+    sums = materialise(counted.groupBy("doc").agg(
+        F.sum("tokens").alias("n_tokens"), F.bool_or("trains").alias("trains"),
+        (F.sum("known") + F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0))).alias("known"),
+        (F.sum("log") + F.sum(F.col("n") * F.log10(F.col("count") + 1))).alias("log"),
+        F.sum(F.when(learned, 1 / F.col("texts")).otherwise(0.0)).alias("new_words")), "word-sums")
+    ends, tokens, rare_words = sums.agg(
+        F.count_if("trains"), F.coalesce(F.sum(F.when(F.col("trains"), F.col("n_tokens"))), F.lit(0)),
+        F.coalesce(F.sum("new_words"), F.lit(0.0))).first()
     vocabulary = int((counts > 0).sum()) + round(rare_words) + (ends > 0)
-    all_logs = F.col("log") + F.coalesce("rare_log", F.lit(0.0)) + float(np.log10(ends + 1))
-    return sums.join(rare_sums, "doc", "left").select(
-        "doc", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
+    return sums.select(
+        "doc", "n_tokens", (F.col("known") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (all_logs - F.col("n_tokens") * float(np.log10(tokens + vocabulary + 1))).alias("base_score"))
+        (F.col("log") + float(np.log10(ends + 1)) - F.col("n_tokens") * float(np.log10(tokens + vocabulary + 1)))
+        .alias("base_score"))
