@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import features as feat
 from touchline.operators import history as hist
+from touchline.session import cut_lineage
 from touchline.sources.tables import read_table
 
 
@@ -73,7 +74,7 @@ def squad_profile_last3(spark: SparkSession, root: str) -> DataFrame:
 
 def preseason_features(spark: SparkSession, root: str) -> DataFrame:
     """Pre-season training table with tier labels."""
-    return preseason_from_team_matches(team_matches(spark, root))
+    return preseason_from_team_matches(cut_lineage(team_matches(spark, root)))
 
 
 def rolling_form(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +84,7 @@ def rolling_form(spark: SparkSession, root: str) -> DataFrame:
 
 def rolling_training_table(spark: SparkSession, root: str) -> DataFrame:
     """Form at each cutoff joined to the full-season pre-season features."""
-    tm = team_matches(spark, root)
+    tm = cut_lineage(team_matches(spark, root))
     return feat.rolling_training_table(feat.rolling_form(tm), preseason_from_team_matches(tm))
 
 
