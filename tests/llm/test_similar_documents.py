@@ -94,6 +94,20 @@ def test_leaks_verbatim_and_reworded(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 0), (2, 1), (6, 7)}
 
 
+def leaks_of(spark, docs, items):
+    found = decontaminate.find_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string"))
+    return {(r.doc_id, r.item_id) for r in found.collect()}
+
+
+def test_short_item_of_usual_words_is_found_among_rare_words(spark):
+    rng = random.Random(12)
+    item = words(rng, 8)
+    docs = [" ".join(words(rng, 60) + item[i % 16:i % 16 + 1]) for i in range(400)]
+    docs.append(" ".join(words(rng, 50) + item + words(rng, 50)))
+    assert leaks_of(spark, docs, [(0, " ".join(item))]) == {(400, 0)}
+
+
 def test_no_benchmark_no_leaks(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     assert decontaminate.find_leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0

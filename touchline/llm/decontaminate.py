@@ -5,7 +5,10 @@
 2. A randomised SVD of the passages, summed over Spark tasks, gives a latent space. One
    space serves up to ``SPACE_PASSAGES`` passages and has a dimension for each, so none is
    lost; a larger benchmark is searched space by space.
-3. Overlapping windows of every document are compared with the passages by cosine.
+3. Overlapping windows of every document are searched for the passages: a window is near a
+   passage when it holds enough of the passage's weight. What else the window holds does not
+   count, so a verbatim copy is near whatever surrounds it and however large the corpus is:
+   one of the two windows over it has half its weight at least.
 4. Candidates are confirmed on their words: the longest common subsequence must cover nearly
    the whole passage, or most of it together with the item's answer.
 
@@ -33,6 +36,8 @@ LEAST_WORDS = 8
 ANSWER_WORDS = 5
 #: Documents are read in blocks of this many words; a window is two neighbouring blocks.
 BLOCK_WORDS = 32
+#: So many of the most frequent words are added up by a matrix product.
+COMMON_WORDS = 256
 #: The bits of a word's hash that find its place in the lookup table.
 TABLE_BITS = 20
 _SEPARATORS = bytes(32 if chr(i) in string.punctuation else i for i in range(256))
@@ -173,37 +178,34 @@ class Searcher:
     """Latent vectors of words and passages, and the words to confirm matches with."""
 
     vocabulary: Vocabulary
-    weights: np.ndarray
-    unknown: float
+    #: Place of each of the most frequent words, or -1; ``common_words`` has their vectors.
+    common: np.ndarray
+    common_words: np.ndarray
     latent_words: np.ndarray
     latent_passages: np.ndarray
     passages: Passages
-    least_cosine: float
+    least_weight: float
     verbatim: float
     reworded: float
 
     def candidates(self, hashes: np.ndarray) -> list[tuple[int, int, int]]:
         """(passage, first word, end) of windows that are near a passage."""
         found = self.vocabulary.find(hashes)
-        weights = np.where(found >= 0, self.weights[found], self.unknown)
-        blocks = np.arange(0, len(hashes), BLOCK_WORDS)
-        inside = np.flatnonzero((found >= 0) & (weights > 0))
-
-        def windows(block_sums: np.ndarray) -> np.ndarray:
-            return block_sums[:-1] + block_sums[1:] if len(blocks) > 1 else block_sums
-
-        length = windows(np.add.reduceat(weights**2, blocks))
-        known = windows(np.bincount(inside // BLOCK_WORDS, weights[inside] ** 2, len(blocks)))
-        # Words outside the vocabulary add nothing to any product, which bounds the cosine.
-        near = np.flatnonzero(known >= np.maximum(self.least_cosine**2 * length, 1e-9))
-        if not len(near):
-            return []
-        latent = np.zeros((len(blocks), self.latent_words.shape[1]), dtype=np.float32)
-        first = np.flatnonzero(np.diff(inside // BLOCK_WORDS, prepend=-1))
-        latent[inside[first] // BLOCK_WORDS] = np.add.reduceat(self.latent_words[found[inside]], first, axis=0)
-        cosine = windows(latent)[near] @ self.latent_passages.T / np.sqrt(length[near])[:, None]
-        return [(int(p), int(near[w]) * BLOCK_WORDS, (int(near[w]) + 2) * BLOCK_WORDS)
-                for w, p in np.argwhere(cosine >= self.least_cosine)]
+        inside = np.flatnonzero(found >= 0)
+        known, block = found[inside], inside // BLOCK_WORDS
+        blocks, size = -(-len(hashes) // BLOCK_WORDS), len(self.common_words)
+        # Most of a text is a few frequent words: they are counted and multiplied at once.
+        common = self.common[known]
+        counts = np.bincount((block * size + common)[common >= 0], minlength=blocks * size).reshape(blocks, size)
+        latent = counts.astype(np.float32) @ self.common_words
+        known, block = known[common < 0], block[common < 0]
+        if len(known):
+            first = np.flatnonzero(np.diff(block, prepend=-1))
+            latent[block[first]] += np.add.reduceat(self.latent_words[known], first, axis=0)
+        if blocks > 1:
+            latent = latent[:-1] + latent[1:]
+        return [(int(p), int(w) * BLOCK_WORDS, (int(w) + 2) * BLOCK_WORDS)
+                for w, p in np.argwhere(latent @ self.latent_passages.T >= self.least_weight)]
 
     def matches(self, text: str | None) -> list[tuple]:
         """(item, first word of the window, share of the passage in common), the best of each item."""
@@ -225,7 +227,7 @@ class Searcher:
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", item_key: str = "item_id",
-               answer: str | None = None, least_cosine: float = 0.2, verbatim: float = 0.85,
+               answer: str | None = None, least_weight: float = 0.2, verbatim: float = 0.85,
                reworded: float = 0.65) -> DataFrame:
     """One row for each document and benchmark item found in it: ``key``, ``item_key``,
     ``first_word`` (where the window starts) and ``share`` (of the passage's words, in order).
@@ -248,10 +250,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
         table = spark.createDataFrame(rows, "words array<int>, weights array<double>").coalesce(8)
         basis = latent_basis(table, len(vocabulary.words), SPACE_PASSAGES)
         latent = np.stack([np.asarray(w) @ basis[at] for at, w in rows])
-        lengths = np.array([np.linalg.norm(w) for _, w in rows])
+        squares = np.array([np.square(w).sum() for _, w in rows])
+        latent_words = (basis * weights[:, None]).astype(np.float32)
+        frequent = np.argsort(-frequency, kind="stable")[:COMMON_WORDS]
+        common = np.full(len(weights), -1)
+        common[frequent] = np.arange(len(frequent))
         searcher = spark.sparkContext.broadcast(Searcher(
-            vocabulary, weights, float(np.log(total + 1)), (basis * weights[:, None]).astype(np.float32),
-            (latent / lengths[:, None]).astype(np.float32), passages, least_cosine, verbatim, reworded))
+            vocabulary, common, latent_words[frequent], latent_words,
+            (latent / squares[:, None]).astype(np.float32), passages, least_weight, verbatim, reworded))
 
         def search(batches: Iterator[pd.DataFrame], searcher=searcher) -> Iterator[pd.DataFrame]:
             for batch in batches:
