@@ -100,6 +100,13 @@ def leaks_of(spark, docs, items):
     return {(r.doc_id, r.item_id) for r in found.collect()}
 
 
+def test_item_in_a_third_of_all_documents_is_found_in_each(spark):
+    rng = random.Random(11)
+    item = " ".join(words(rng, 30))
+    docs = [" ".join(words(rng, 40) + [item] * (i % 3 == 0) + words(rng, 40)) for i in range(300)]
+    assert leaks_of(spark, docs, [(0, item)]) == {(i, 0) for i in range(0, 300, 3)}
+
+
 def test_short_item_of_usual_words_is_found_among_rare_words(spark):
     rng = random.Random(12)
     item = words(rng, 8)

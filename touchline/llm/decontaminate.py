@@ -138,10 +138,9 @@ def document_frequencies(documents: DataFrame, vocabulary: Vocabulary) -> tuple[
 
 
 def inverse_frequencies(total: int, frequency: np.ndarray) -> np.ndarray:
-    """Weight of each word; none for words of more than a tenth of all documents, unless
-    there are too few documents to tell."""
-    weights = np.log((total + 1) / (frequency + 1))
-    return np.where(frequency > max(total / 10, 20), 0.0, np.maximum(weights, 0.1))
+    """Weight of each word. The most frequent ones keep a little: a passage may lie in most
+    documents, and then all its words are frequent."""
+    return np.maximum(np.log((total + 1) / (frequency + 1)), 0.1)
 
 
 def latent_basis(passages: DataFrame, features: int, rank: int, seed: int = 0) -> np.ndarray:
