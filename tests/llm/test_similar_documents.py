@@ -77,6 +77,19 @@ def test_repeated_passage_stays_once_and_other_text_is_untouched(spark):
     assert 0 < len(got[8].text.split()) < 10
 
 
+def test_long_repeat_is_deleted_though_its_lines_occur_earlier_in_short_runs(spark):
+    rng = random.Random(13)
+    own = ["\n".join(" ".join(words(rng, 9)) for _ in range(3)) + "\n" for _ in range(5)]
+    passage = [" ".join(words(rng, 6)) + "\n" for _ in range(8)]
+    # Every two neighbouring lines of the passage stand alone in an earlier document.
+    docs = [(i, own[0][:i] + f"\n{i}\n" + "".join(passage[i:i + 2])) for i in range(7)]
+    docs += [(10, own[1] + "".join(passage)), (11, own[2] + "".join(passage) + own[3]), (12, "la\n" * 9), (13, "la\n" * 99)]
+    got = {r.doc_id: r.text for r in line_dedup.delete_repeated_runs(
+        spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got[11] == own[2] + own[3] and len(got[13].split()) < 25
+    assert all(got[doc] == text for doc, text in docs if doc not in (11, 13))
+
+
 def test_leaks_verbatim_and_reworded(spark):
     rng = random.Random(7)
     items = [(i, " ".join(words(rng, 30))) for i in range(5)] + [(5, None), (6, "too short"), (7, " ".join(words(rng, 150)))]

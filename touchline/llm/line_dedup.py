@@ -7,9 +7,11 @@ same passage is found when it is wrapped differently or starts in the middle of
    hash is selected (winnowing), so any three lines in a row share a fingerprint wherever
    they occur. Runs of fewer lines can only be long enough with a long line: pairs with a
    line of half of ``min_words`` are always selected, and so is a line of ``min_words``.
-2. Positions of equal fingerprints are joined to the first of them.
-3. Each match is extended both ways along the two documents, line by line.
-4. Runs of at least ``min_words`` words are deleted from the later document.
+2. Stretches of lines whose fingerprints occur more than once are searched further.
+3. There, every run of lines that just reaches ``min_words`` words is hashed as a whole. Equal
+   hashes are equal runs, so the first one is a real earlier copy of all others, however
+   often parts of it occur elsewhere.
+4. All runs but the first are deleted. Longer repeats are made up of such runs.
 
 Every deleted line thus equals one further ahead, and the first copy always stays.
 Documents are ordered by their key. Rules for odd rows: null and empty texts stay as they
@@ -85,49 +87,60 @@ def _fingerprints(lines: DataFrame, min_words: int) -> DataFrame:
 
 
 def _in_long_groups(repeated: DataFrame, min_words: int) -> DataFrame:
-    """``repeated`` fingerprints that can be part of a run of ``min_words``.
+    """Stretches of lines, ``low`` to ``high``, that can hold a repeated run of ``min_words``.
 
-    Those of one run lie two lines apart at most, so neighbours that reach too few words
-    together are left out.
+    The ``repeated`` fingerprints of one run lie two lines apart at most, so neighbours that
+    reach too few words together are left out.
     """
     ordered = Window.partitionBy("doc").orderBy("pos")
-    group = Window.partitionBy("doc", "group")
     return (repeated.withColumn("starts", (F.col("pos") - F.lag("pos", 1, -9).over(ordered) > 2).cast("int"))
             .withColumn("group", F.sum("starts").over(ordered))
-            .withColumn("reach", F.max("high").over(group) - F.min("low").over(group))
-            .where(F.col("reach") >= min_words).select("print", "doc", "pos"))
+            .groupBy("doc", "group").agg((F.max("high") - F.min("low")).alias("reach"),
+                                         (F.min("pos") - 1).alias("low"), (F.max("pos") + 2).alias("high"))
+            .where(F.col("reach") >= min_words).select("doc", "low", "high"))
+
+
+def _whole_runs(lines: DataFrame, min_words: int) -> DataFrame:
+    """``print``, ``order``, ``doc``, ``first`` and ``last`` of the runs of lines ``low`` to
+    ``high`` that reach ``min_words`` and would not without their first or their last line."""
+    # The line of every word: any min_words neighbours span a run.
+    line_of = F.flatten(F.transform(F.sequence("low", "high"), lambda i: F.array_repeat(i, F.get("words", i))))
+
+    def line(word: Column) -> Column:
+        return F.coalesce(F.get("line_of", word), F.lit(-1))
+
+    edges = F.filter(F.sequence(F.lit(0), F.size("line_of") - min_words), lambda t: (
+        (line(t) != line(t - 1)) | (line(t + (min_words - 1)) != line(t + min_words))))
+    runs = F.array_distinct(F.transform(edges, lambda t: F.shiftleft(line(t).cast("long"), 32) + line(t + (min_words - 1))))
+    first, last = F.shiftright("run", 32).cast("int"), F.col("run").bitwiseAND(F.lit(2**32 - 1)).cast("int")
+    return (lines.withColumn("low", F.greatest("low", F.lit(0))).withColumn("high", F.least("high", F.size("hash") - 1))
+            .withColumn("line_of", line_of).where(F.size("line_of") >= min_words)
+            .select("order", "doc", "hash", "at", F.explode(runs).alias("run"))
+            .select(F.xxhash64(F.slice("hash", first + 1, last - first + 1)).alias("print"), "order", "doc",
+                    first.alias("first"), last.alias("last"),
+                    F.get("at", first).alias("first_line"), F.get("at", last).alias("last_line")))
 
 
 def repeated_runs(documents: DataFrame, key: str = "doc_id", min_words: int = 25) -> DataFrame:
     """Runs of lines to delete: ``doc`` (a hash of key and text), ``first_line`` and
-    ``last_line`` as numbered by :func:`split_lines` from 0, and the run's ``words``."""
+    ``last_line`` as numbered by :func:`split_lines` from 0."""
     # Hashing lines again is cheaper than keeping them: they take a third of the corpus.
     lines = _hashed_lines(documents, key)
     prints = _fingerprints(lines, min_words)
     # Most fingerprints occur once; only the others are worth carrying further.
     shared = prints.groupBy("print").agg(F.count("*").alias("n")).where("n > 1")
-    repeated = materialise(_in_long_groups(prints.join(shared, "print", "left_semi"), min_words), "fingerprints")
-    repeated = repeated.join(lines.select("doc", "order"), "doc")
-    position = F.struct("order", "doc", "pos")
-    first = repeated.groupBy("print").agg(F.min(position).alias("first"))
-    # One row for each pair of documents and distance between their matching lines.
-    matches = (repeated.join(first, "print").where(~position.eqNullSafe(F.col("first")))
-               .select("doc", F.col("first.doc").alias("source"), (F.col("pos") - F.col("first.pos")).alias("shift"))
-               .distinct())
-    later = lines.select("doc", "at", "hash", "words")
-    earlier = lines.select(F.col("doc").alias("source"), F.col("hash").alias("source_hash"))
-    equal = F.transform("hash", lambda h, i: F.struct(
-        i.alias("pos"), F.get("at", i).alias("at"), F.get("words", i).alias("words"),
-        F.when(i >= F.col("shift"), F.get("source_hash", i - F.col("shift")) == h).alias("same")))
-    extended = (matches.join(later, "doc").join(earlier, "source")
-                .select("doc", "source", "shift", F.explode(F.filter(equal, lambda x: x["same"])).alias("x"))
-                .select("doc", "source", "shift", "x.pos", "x.at", "x.words").distinct())
-    diagonal = Window.partitionBy("doc", "source", "shift").orderBy("pos")
-    return (extended.withColumn("run", F.col("pos") - F.row_number().over(diagonal))
-            .groupBy("doc", "source", "shift", "run")
-            .agg(F.min("at").alias("first_line"), F.max("at").alias("last_line"), F.sum("words").alias("words"))
-            .where(F.col("words") >= min_words)
-            .groupBy("doc", "first_line", "last_line").agg(F.max("words").alias("words")))
+    stretches = _in_long_groups(prints.join(shared, "print", "left_semi"), min_words)
+    runs = materialise(_whole_runs(lines.join(stretches, "doc"), min_words), "runs")
+    position = F.struct("order", "doc", "first")
+    earliest = runs.groupBy("print").agg(F.min(position).alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    later = runs.join(earliest.drop("n"), "print").where(~position.eqNullSafe(F.col("earliest")))
+    # Runs that overlap or follow each other are one.
+    ordered = Window.partitionBy("doc").orderBy("first", "last")
+    before = F.max("last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    return (later.withColumn("starts", F.coalesce(F.col("first") > before + 1, F.lit(True)).cast("int"))
+            .withColumn("group", F.sum("starts").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc", "group").agg(F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line"))
+            .drop("group"))
 
 
 def delete_repeated_runs(documents: DataFrame, key: str = "doc_id", min_words: int = 25) -> DataFrame:
