@@ -2,6 +2,7 @@
 
 import random
 
+import corpus_pipeline
 from touchline.llm import decontaminate, line_dedup, shingle_join
 from touchline.llm.components import connected_components
 
@@ -52,6 +53,14 @@ def test_groups_equal_brute_force(spark):
     assert {r.doc: (r.size, r.component) for r in found} == brute_groups(texts)
 
 
+def test_document_delivered_twice_is_kept_once(spark):
+    rng = random.Random(14)
+    copied, other = " ".join(words(rng, 40)), " ".join(words(rng, 40))
+    docs = spark.createDataFrame([(1, copied), (1, copied), (2, copied), (3, other)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(tuple(r) for r in kept) == [(1, copied), (3, other)]
+
+
 def test_overlap_bounds():
     for a in range(1, 40):
         for b in range(a, 40):
