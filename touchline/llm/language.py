@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
+#: A language is learned from this many rows at least, if it has them.
+LEAST_ROWS = 20
 
 
 @dataclass(frozen=True)
@@ -49,19 +51,33 @@ def fit(labelled: DataFrame, key: str, sample_rows: int = 20_000, known_words: i
         known_grams: int = 50_000) -> Model:
     """Learn from ``labelled`` (``key``, ``text``, ``lang``).
 
-    About ``sample_rows`` rows at most, chosen by a hash of ``key``, and the most frequent
-    ``known_words`` words and ``known_grams`` n-grams make the model, which is sent to
-    every task.
+    Every language is learned, each from an equal part of about ``sample_rows`` rows or from
+    all its rows if it has fewer, chosen by a hash of ``key``. The ``known_words`` words and
+    ``known_grams`` n-grams with the largest share of any language make the model, which is
+    sent to every task.
     """
     rows = labelled.select(key, "text", "lang").where("text is not null and lang is not null")
-    share = min(1.0, sample_rows / max(rows.count(), 1))
-    sample = rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
-    languages = sorted(r["lang"] for r in sample.select("lang").distinct().collect())
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
+    if not languages:
+        return Model([], {}, {})
+    each = max(1.0, sample_rows / len(languages))
+    # Languages with few rows are taken whole, so that none is missed by chance.
+    large = {name: each / n for name, n in sizes.items() if n > max(each, LEAST_ROWS)}
+    share = F.lit(1.0)
+    if large:
+        shares = F.create_map(*[F.lit(x) for name, part in large.items() for x in (name, max(part, LEAST_ROWS / sizes[name]))])
+        share = F.coalesce(F.try_element_at(shares, F.col("lang")), share)
+    sample = rows.where(F.pmod(F.xxhash64(key), F.lit(2**40)) < share * F.lit(2.0**40))
 
     def per_language(items: DataFrame, most: int) -> pd.DataFrame:
-        sums = [F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).alias(name) for name in languages]
-        return (items.groupBy("item").agg(F.sum("n").alias("_all"), *sums)
-                .orderBy(F.desc("_all"), "item").limit(most).drop("_all").toPandas())
+        sums = [F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)) for name in languages]
+        totals = {r["lang"]: r["n"] for r in items.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+        # By share, not by number: else a language with little text would keep no items.
+        shares = F.array(*[n / F.lit(float(totals.get(name, 1))) for n, name in zip(sums, languages)])
+        return (items.groupBy("item")
+                .agg(F.array_max(shares).alias("_share"), *[n.alias(name) for n, name in zip(sums, languages)])
+                .orderBy(F.desc("_share"), "item").limit(most).drop("_share").toPandas())
 
     letters = F.explode(F.split(F.lower("text"), r"[^\p{L}]+"))
     words = (sample.select("lang", letters.alias("item")).where("item != ''")
@@ -73,8 +89,6 @@ def fit(labelled: DataFrame, key: str, sample_rows: int = 20_000, known_words: i
              .select("lang", "n", "word", "at", lengths.alias("size"))
              .where("at + size - 1 <= length(word)")
              .select("lang", "n", F.col("word").substr(F.col("at"), F.col("size")).alias("item")))
-    if not languages:
-        return Model([], {}, {})
     return Model(languages, _log_frequencies(per_language(words, known_words), languages),
                  _log_frequencies(per_language(grams, known_grams), languages))
 
