@@ -33,5 +33,5 @@ def test_match_numbering_home_first_or_by_chronology(spark):
     assert by_time == {4: 1, 3: 2, 2: 3, 1: 4}
     counts = {r.season: r.rows for r in feat.row_counts(hist.team_matches(base), ["season"]).collect()}
     assert counts == {"2024/25": 8}
-    first = feat.first_rows(hist.team_matches(base), ["team", "match_no"], 3).collect()
+    first = feat.first_rows(hist.team_matches(base), ["league"], ["team", "match_no"], 3).orderBy("position").collect()
     assert [(r.team, r.match_no) for r in first] == [("T", 1), ("T", 2), ("T", 3)]

@@ -181,9 +181,12 @@ def _parsed(source: DataFrame, run, schema: T.StructType) -> DataFrame:
 
     Parsing costs far more than moving a page, so pages are dealt out by ``page_id``
     whatever the scan's splits are; streams keep their micro-batch partitioning. The
-    fetch time crosses to Python as microseconds, which no time zone can change.
+    number of parts is given, as adaptive execution would join parts that are small in
+    bytes but long to parse. The fetch time crosses to Python as microseconds, which no
+    time zone can change.
     """
-    spread = source if source.isStreaming else source.repartition("page_id")
+    parts = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = source if source.isStreaming else source.repartition(parts, "page_id")
     numbers = spread.withColumn("fetched_at", F.unix_micros("fetched_at"))
     as_numbers = T.StructType([T.StructField(f.name, T.LongType()) if f.name == "fetched_at" else f
                                for f in schema.fields])
@@ -203,10 +206,14 @@ def extract_results(pages: DataFrame) -> DataFrame:
     return _extract(pages, "results", results_rows, RESULTS_SCHEMA)
 
 
+def extract_stats_with(pages: DataFrame, page_of, schema: T.StructType, empty: dict) -> DataFrame:
+    """One row per statistics page with what ``page_of`` finds in its tree."""
+    return _parsed(_source(pages, "stats"), _per_page(page_of, schema, empty), schema)
+
+
 def extract_stat_pages(pages: DataFrame) -> DataFrame:
     """One row per statistics page: ``has_label`` and its usable blocks."""
-    return _parsed(_source(pages, "stats"), _per_page(
-        stats_page, STATS_SCHEMA, {"has_label": False, "blocks": []}), STATS_SCHEMA)
+    return extract_stats_with(pages, stats_page, STATS_SCHEMA, {"has_label": False, "blocks": []})
 
 
 def extract_standings_pages(pages: DataFrame) -> DataFrame:

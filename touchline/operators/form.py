@@ -17,15 +17,20 @@ def latest_kickoffs(calendar: DataFrame) -> DataFrame:
         F.max_by("kickoff_at", F.struct("listed_at", "entry_id")).alias("kickoff_at"))
 
 
+def dated_matches(matches: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each match between two different teams with its kick-off, null if it has no date."""
+    return (matches.filter("home_team != away_team")
+            .select(*MATCH_KEY, "home_team", "away_team", "home_score", "away_score", "xg_home", "xg_away")
+            .join(latest_kickoffs(calendar), MATCH_KEY, "left"))
+
+
 def prematch_form(matches: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each match of ``matches`` (one row each) with both teams' form before its kick-off.
 
     Only matches of the same season with an earlier kick-off count, so a result never
     reaches its own row. A team season has a few dozen matches, which bounds the windows.
     """
-    dated = (matches.filter("home_team != away_team")
-             .select(*MATCH_KEY, "home_team", "away_team", "home_score", "away_score", "xg_home", "xg_away")
-             .join(latest_kickoffs(calendar), MATCH_KEY, "left"))
+    dated = dated_matches(matches, calendar)
 
     def side(own: str, other: str):
         diff = F.col(f"xg_{own}") - F.col(f"xg_{other}")

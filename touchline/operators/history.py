@@ -108,7 +108,7 @@ def import_history(export: DataFrame) -> DataFrame:
     found = resolve_measures(export.columns)
     numbers = normalize_percentages(export)
     changed = [c for c, kind in numbers.dtypes if kind != dict(export.dtypes)[c]]
-    LOG.info("percentage columns: %s", ", ".join(changed) or "none")
+    LOG.warning("percentage columns: %s", ", ".join(changed) or "none")
     named = season_blocks(numbers).select(
         "*", *[F.col(c).alias(f"_{base}_{side}") for (base, side), c in found.items()])
 

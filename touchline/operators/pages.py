@@ -16,7 +16,7 @@ from touchline.functions.text import (
 from touchline.operators.extract import (
     extract_market_values, extract_results, extract_standings_pages, extract_stat_pages, extract_value_pages,
     probe_pages)
-from touchline.operators.matches import league_table
+from touchline.operators.matches import league_table, side_rows
 from touchline.operators.standings import split_goals
 
 META = ["page_id", "league", "season", "fetched_at"]
@@ -104,22 +104,25 @@ def match_stats_urls(rpm: DataFrame, pages: DataFrame) -> DataFrame:
     return out.select(*MATCH_KEY, "stats_url", "pages", (F.col("pages") > 0).alias("fetched"))
 
 
+def newest_results(rpm: DataFrame) -> DataFrame:
+    """The matches of each league season's newest results page, each once (lowest ``pos``)."""
+    newest = rpm.groupBy("league", "season").agg(F.max(latest_order()).alias("_o"))
+    rows = rpm.join(newest.select(F.col("_o.page_id").alias("page_id")), "page_id", "left_semi")
+    return (rows.groupBy("page_id", *MATCH_KEY)
+            .agg(F.min_by(F.struct("home_team", "away_team", "home_score", "away_score", "fetched_at"),
+                          F.col("pos")).alias("_m"))
+            .select(*MATCH_KEY, "_m.*"))
+
+
 def current_season_table(rpm: DataFrame) -> DataFrame:
     """League table of each league season from its newest results page with matches."""
-    newest = rpm.groupBy("league", "season").agg(F.max(latest_order()).alias("_o"))
-    page = newest.select("league", "season", F.col("_o.page_id").alias("page_id"),
-                         F.col("_o.fetched_at").alias("as_of"))
-    rows = rpm.join(page.select("page_id", "as_of"), "page_id", "left_semi")
-    one = (rows.groupBy("page_id", "league", "season", "match_id")
-           .agg(F.min_by(F.struct("home_team", "away_team", "home_score", "away_score"),
-                         F.col("pos")).alias("_m"))
-           .select("page_id", "league", "season", "_m.*"))
-    home = F.struct(F.col("home_team").alias("team"), F.col("home_score").alias("gf"),
-                    F.col("away_score").alias("ga"))
-    away = F.struct(F.col("away_team").alias("team"), F.col("away_score").alias("gf"),
-                    F.col("home_score").alias("ga"))
-    sides = one.select("league", "season", F.inline(F.array(home, away)))
-    table = league_table(sides).join(page.select("league", "season", "as_of"), ["league", "season"])
+    return table_of_results(newest_results(rpm))
+
+
+def table_of_results(results: DataFrame) -> DataFrame:
+    """League tables of ``newest_results`` rows."""
+    as_of = results.groupBy("league", "season").agg(F.max("fetched_at").alias("as_of"))
+    table = league_table(side_rows(results)).join(as_of, ["league", "season"])
     return table.select("league", "season", "team", "played", "wins", "draws", "losses",
                         "goals_for", "goals_against", "points", "rank", "as_of")
 

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import pages as pg
-from touchline.session import cut_lineage
-from touchline.sources.tables import read_table
+from touchline.operators import relaunch as rl
+from touchline.session import cut_lineage, work_path
+from touchline.sources.tables import read_table, write_table
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
@@ -73,3 +74,15 @@ def market_value_rejects(spark: SparkSession, root: str) -> DataFrame:
 def current_season_table(spark: SparkSession, root: str) -> DataFrame:
     """Live league table of each league from its newest results page."""
     return pg.current_season_table(cut_lineage(pg.results_page_matches(_pages(spark, root))))
+
+
+def relaunch_stat_blocks(spark: SparkSession, root: str, classes_path: str | None = None,
+                         rejects_path: str | None = None) -> DataFrame:
+    """Statistics blocks of pages whose class names changed. The names learned and their roles are
+    written to ``classes_path``, pages with blocks that gave no row to ``rejects_path``."""
+    parts = cut_lineage(rl.stat_page_parts(read_table(spark, root, "relaunch_pages")))
+    classes = write_table(rl.learn_classes(parts, pg.match_stat_pivot(_pages(spark, root))),
+                          classes_path or work_path(spark, "relaunch_classes"))
+    blocks = cut_lineage(rl.blocks_by_role(parts, classes))
+    write_table(rl.pages_without_rows(parts, blocks), rejects_path or work_path(spark, "relaunch_pages_without_rows"))
+    return blocks

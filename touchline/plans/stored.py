@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import form as fm
+from touchline.operators import level_teams
 from touchline.operators import matches as mt
 from touchline.operators import merge as mg
 from touchline.operators import names as nm
+from touchline.operators import ratings as rt
 from touchline.operators import standings as sd
 from touchline.session import cut_lineage, work_path
 from touchline.sources.tables import read_table, write_table
@@ -95,6 +97,22 @@ def prematch_form(spark: SparkSession, root: str) -> DataFrame:
                             read_table(spark, root, "match_calendar"))
 
 
+def match_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Both teams' ratings before and after every stored match, in the real order of play."""
+    return rt.match_ratings(mt.dedup_match_stats(read_table(spark, root, "match_stats")),
+                            read_table(spark, root, "match_calendar"))
+
+
+def opponent_adjusted_strengths(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's goal margin of a season, corrected for the opponents it met."""
+    return rt.opponent_adjusted_strengths(mt.dedup_match_stats(read_table(spark, root, "match_stats")))
+
+
+def head_to_head_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Final tables that rank level teams by the matches among them."""
+    return level_teams.head_to_head_tables(cut_lineage(mt.dedup_match_stats(read_table(spark, root, "match_stats"))))
+
+
 def team_name_aliases(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """The results site's name of every squad-value name. Also writes the merged history
     with squad values looked up through these aliases."""

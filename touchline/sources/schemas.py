@@ -87,10 +87,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "team_market_values": TEAM_MARKET_VALUES,
     "all_merged_data": ALL_MERGED_DATA,
     "web_pages": WEB_PAGES,
+    "relaunch_pages": WEB_PAGES,
     "merged_export": MERGED_EXPORT,
     "match_calendar": MATCH_CALENDAR,
 }
 
 # Columns that carry a wall-clock UTC time and are exposed as timestamps.
-UTC_COLUMNS = {"match_stats": ["loaded_at"], "web_pages": ["fetched_at"],
+UTC_COLUMNS = {"match_stats": ["loaded_at"], "web_pages": ["fetched_at"], "relaunch_pages": ["fetched_at"],
                "match_calendar": ["kickoff_at", "listed_at"]}
