@@ -47,7 +47,7 @@ def test_segment_counts(spark):
     values = [0, -1, 1, -2 ** 63, 2 ** 63 - 1, 0x123456789ABCDEF0]
     got = spark.createDataFrame([(v,) for v in values], "v long").select("v", fp.segment_counts(F.col("v")).alias("c")).collect()
     for v, c in got:
-        assert [(c >> 4 * i & 15) - 1 for i in range(16)] == [((v % 2 ** 64) >> 4 * i & 15).bit_count() for i in range(16)]
+        assert [c >> 2 * i & 3 for i in range(32)] == [(v >> 2 * i & 3).bit_count() for i in range(32)]
 
 
 @pytest.mark.parametrize("spread", [3, 12, 64])

@@ -3,10 +3,10 @@
 A fingerprint bit is set if more than half of the text's word 3-grams, repeats included, have it set in
 their hash. Similar fingerprints are found in two steps:
 
-* Each fingerprint is cut into 16 segments and mapped to the number of bits set in each. The Manhattan
-  distance of two such vectors is never more than the number of differing bits. Vectors at
+* Each fingerprint is cut into 32 segments of two bits and mapped to the number of bits set in each. The
+  Manhattan distance of two such vectors is never more than the number of differing bits. Vectors at
   most two apart meet in a grid cell that is at most one step from both, so every fingerprint enters its own cell and
-  the 32 next to it. Only fingerprints that share a cell go on.
+  those next to it. Only fingerprints that share a cell go on. With so many segments, few meet by chance.
 * These are checked exactly. Two fingerprints differ in at most two bits if, and only if, some value differs
   from both in at most one. All fingerprints around one value are similar to each other, so they are
   linked to one of them instead of in pairs. There are at most 65 of them, however many documents are alike.
@@ -32,7 +32,6 @@ from touchline.llm.store import materialise
 GRAM_WORDS = 3
 SEED = 42
 BITS = 64
-SEGMENTS = 16
 #: Grams whose bits are counted at once, which bounds the memory that a very long text takes.
 _CHUNK = 1 << 17
 
@@ -65,29 +64,35 @@ def fingerprints(documents: DataFrame, key: str) -> DataFrame:
             .mapInPandas(read, "doc long, bits long"))
 
 
+#: The lower bit of every segment.
+_LOWER = 0x5555555555555555
+
+
 def segment_counts(bits: Column) -> Column:
-    """Set bits of each 4-bit segment plus one, packed into one number with 4 bits for each."""
-    def every(pattern: int) -> Column:
-        return F.lit(int(f"{pattern:x}" * SEGMENTS, 16))
+    """Set bits of each segment, 0 to 2, in the place of the segment."""
+    first, second = bits.bitwiseAND(F.lit(_LOWER)), F.shiftrightunsigned(bits, 1).bitwiseAND(F.lit(_LOWER))
+    return first.bitwiseXOR(second).bitwiseOR(F.shiftleft(first.bitwiseAND(second), 1))
+
 
-    even, odd = bits.bitwiseAND(every(5)), F.shiftrightunsigned(bits, 1).bitwiseAND(every(5))
-    # Two bits hold the sum of two: their difference below, their carry above.
-    pairs = even.bitwiseXOR(odd).bitwiseOR(F.shiftleft(even.bitwiseAND(odd), 1))
-    return (pairs.bitwiseAND(every(3)) + F.shiftrightunsigned(pairs, 2).bitwiseAND(every(3))) + every(1)
+def _masks(of_segment: tuple[int, ...], width: int) -> list[Column]:
+    """Zero, and each of ``of_segment`` moved to every segment of ``width`` bits."""
+    masks = [0] + [m << i for i in range(0, BITS, width) for m in of_segment]
+    return [F.lit(m - (1 << BITS) if m >> (BITS - 1) else m).cast("long") for m in masks]
 
 
 def similar_links(distinct: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect all documents of ``distinct`` (``doc``, ``bits``; each fingerprint once)
     whose fingerprints differ in at most two bits."""
-    steps = [0] + [sign << (4 * i) for i in range(SEGMENTS) for sign in (1, -1)]
+    # Flipping the lower bit of a segment steps between 0 and 1, flipping both between 1 and 2. Other counts would
+    # become 3, which no segment has.
+    cell = F.col("cell")
     cells = distinct.withColumn("cell", segment_counts(F.col("bits"))).select(
-        "doc", "bits", F.explode(F.array(*[F.col("cell") + F.lit(s).cast("long") for s in steps])).alias("cell"))
+        "doc", "bits", F.explode(F.array(*[cell.bitwiseXOR(m) for m in _masks((1, 3), 2)])).alias("cell"))
+    cells = cells.where(cell.bitwiseAND(F.shiftrightunsigned(cell, 1)).bitwiseAND(F.lit(_LOWER)) == 0)
     shared = materialise(cells.groupBy("cell").agg(F.min("bits").alias("least"), F.max("bits").alias("most"))
                          .where("least != most").select("cell"), "shared-cells")
     near = cells.join(shared, "cell", "left_semi").select("doc", "bits").distinct()
-    flips = [0] + [1 << i for i in range(BITS - 1)] + [-(1 << (BITS - 1))]
-    around = near.select("doc", F.explode(F.array(*[
-        F.col("bits").bitwiseXOR(F.lit(f).cast("long")) for f in flips])).alias("centre"))
+    around = near.select("doc", F.explode(F.array(*[F.col("bits").bitwiseXOR(m) for m in _masks((1,), 1)])).alias("centre"))
     return (around.groupBy("centre").agg(F.collect_list("doc").alias("docs")).where("size(docs) > 1")
             .select(F.array_min("docs").alias("a"), F.explode("docs").alias("b")).where("a != b").distinct())
 
