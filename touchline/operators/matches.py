@@ -42,10 +42,10 @@ def season_sequence(df: DataFrame, name: str, order: list[str]) -> DataFrame:
     """Number rows 1.. per league by season descending, then ``order``.
 
     Positions are computed inside each (league, season) and shifted by the row
-    counts of the league's newer seasons, so no task holds a whole league.
+    counts of the league's newer seasons, so no task holds a whole league. A season is cut
+    at quantiles: a single id far from all others leaves the parts even.
     """
-    inner = exact_position(df, ["league", "season"], order[0], tiebreak=order[1:], name="_pos",
-                           spacing="width")
+    inner = exact_position(df, ["league", "season"], order[0], tiebreak=order[1:], name="_pos", buckets=32)
     counts = df.groupBy("league", "season").agg(F.count(F.lit(1)).alias("_n"))
     newer = (Window.partitionBy("league").orderBy(F.desc("season"))
              .rowsBetween(Window.unboundedPreceding, -1))
