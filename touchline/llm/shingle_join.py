@@ -43,8 +43,8 @@ LIKE, OF = 3, 4
 LARGEST_LIGHT = 10
 #: Work of verifying the pairs of one inverted-list entry, against that of one subset.
 ENTRY_COST = 8
-#: How many shingles may count as frequent.
-MOST_FREQUENT = 1_000_000
+#: How many shingles may count as frequent, and the size of the bitmap that marks them.
+MOST_FREQUENT, _FREQUENT_BITS = 4_000_000, 1 << 25
 STAR_ROUNDS = 3
 _CANDIDATE_BITS = 1 << 23
 #: Spark builds bitmaps in buckets of this size.
@@ -132,17 +132,35 @@ def describe(documents: DataFrame, key: str) -> DataFrame:
             .mapInPandas(read, "doc long, size long, digest binary, token long"))
 
 
+def _bitmap(places: DataFrame, bits: int) -> np.ndarray:
+    """``bits`` bits of which those at the given ``place`` are set, built in the tasks."""
+    rows = (places.select((F.col("place") + 1).alias("place"))
+            .groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
+    bitmap = np.zeros((bits // 8 // _BUCKET_BYTES, _BUCKET_BYTES), dtype=np.uint8)
+    for row in rows:
+        bitmap[row["bucket"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return bitmap.ravel()
+
+
 def _frequent(described: DataFrame) -> np.ndarray:
-    """Sorted hashes of frequent shingles. Only the order of lists depends on them."""
-    rows = (described.where("doc is null").groupBy("token").agg(F.sum("size").alias("n"))
-            .orderBy(F.desc("n"), "token").limit(MOST_FREQUENT).select("token").toPandas())
-    return np.sort(rows["token"].to_numpy(dtype=np.int64).view(np.uint64))
+    """A bitmap of the places of frequent shingles. A few others share their places, which does no harm:
+    only the order of lists depends on it."""
+    tokens = described.where("doc is null").groupBy("token").agg(F.sum("size").alias("n"))
+    tokens = materialise(tokens, "repeated-shingles")
+    least, marked = 2, 0
+    for row in tokens.groupBy("n").agg(F.count("*").alias("tokens")).orderBy(F.desc("n")).toLocalIterator():
+        marked += row["tokens"]
+        if marked > MOST_FREQUENT:
+            least = row["n"] + 1
+            break
+    place = F.pmod("token", F.lit(_FREQUENT_BITS))
+    return _bitmap(tokens.where(F.col("n") >= least).select(place.alias("place")), _FREQUENT_BITS)
 
 
-def _in_sorted(values: np.ndarray, table: np.ndarray) -> np.ndarray:
-    if not len(table):
-        return np.zeros(len(values), dtype=bool)
-    return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
+def _marked(tokens: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    place = tokens & np.uint64(8 * len(bitmap) - 1)
+    return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def _keys(documents: DataFrame, key: str, boundary: int, frequent: np.ndarray) -> DataFrame:
@@ -160,7 +178,7 @@ def _keys(documents: DataFrame, key: str, boundary: int, frequent: np.ndarray) -
                 if len(tokens) <= boundary:
                     found = list(subsets_of(tokens))
                 if OF * len(tokens) > LIKE * boundary:
-                    last = _in_sorted(tokens, shared.value)
+                    last = _marked(tokens, shared.value)
                     first = np.concatenate([tokens[~last], tokens[last]])[:list_entries(len(tokens))]
                     keys.append(_as_long(first))
                     docs.append(np.full(len(first), doc))
@@ -203,25 +221,19 @@ def _enough_lists(a: str, b: str, common: str) -> Column:
 
 
 def _sets(documents: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """``doc`` and ``tokens`` (sorted 32-bit hashes) of the documents ``wanted``.
+    """``doc`` and ``tokens`` (sorted hashes) of the documents ``wanted``.
 
     A bitmap of fixed size says whose sets are needed; a few others may slip in.
     """
     place = F.pmod(F.xxhash64("doc"), F.lit(_CANDIDATE_BITS))
-    rows = (wanted.select((place + 1).alias("place")).distinct()
-            .groupBy(F.bitmap_bucket_number("place").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
-    bitmap = np.zeros((_CANDIDATE_BITS // 8 // _BUCKET_BYTES, _BUCKET_BYTES), dtype=np.uint8)
-    for row in rows:
-        bitmap[row["bucket"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
-    shared = documents.sparkSession.sparkContext.broadcast(bitmap.ravel())
+    shared = documents.sparkSession.sparkContext.broadcast(_bitmap(wanted.select(place.alias("place")), _CANDIDATE_BITS))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = np.unpackbits(shared.value, bitorder="little")
         for batch in batches:
             part = batch[bits[batch["place"].to_numpy()] == 1]
             yield pd.DataFrame({"doc": part["doc"], "tokens": [
-                np.unique(shingles(t).astype(np.uint32)).tobytes() for t in part["text"]]})
+                shingles(t).tobytes() for t in part["text"]]})
 
     return materialise(
         documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), "text")
@@ -240,7 +252,7 @@ def _verified(documents: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
         for batch in batches:
             similar = []
             for a, b in zip(batch["a_tokens"], batch["b_tokens"]):
-                both = np.sort(np.concatenate([np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)]))
+                both = np.sort(np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)]))
                 common = int((both[1:] == both[:-1]).sum())
                 similar.append(OF * common >= LIKE * (len(both) - common))
             yield batch.loc[np.array(similar, dtype=bool), ["a", "b"]]

@@ -79,6 +79,11 @@ def ftrl(examples: list[tuple[np.ndarray, float]], bits: int, passes: int = 4, a
     return final[:size], float(final[size])
 
 
+def sample_below(wanted: int, total: int) -> int:
+    """The largest 63-bit hash that is drawn so that about ``wanted`` of ``total`` rows are."""
+    return ((1 << 63) - 1) * min(wanted, total) // max(total, 1)
+
+
 def fit(labelled: DataFrame, key: str, sample_rows: int = 20_000, bits: int = 20) -> Model:
     """Learn from ``labelled`` (``key``, ``text``, 0/1 ``label``).
 
@@ -87,9 +92,8 @@ def fit(labelled: DataFrame, key: str, sample_rows: int = 20_000, bits: int = 20
     """
     rows = labelled.select(key, "text", F.col("label").cast("double").alias("label")).where("label is not null")
     total = rows.count()
-    share = min(1.0, sample_rows / max(total, 1))
-    order = F.pmod(F.xxhash64(key), F.lit(1_000_000))
-    sample = rows.where(order < F.lit(int(share * 1_000_000))).select(order.alias("order"), "text", "label")
+    order = F.shiftrightunsigned(F.xxhash64(key), 1)
+    sample = rows.where(order <= F.lit(sample_below(sample_rows, total))).select(order.alias("order"), "text", "label")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -97,11 +101,9 @@ def fit(labelled: DataFrame, key: str, sample_rows: int = 20_000, bits: int = 20
             yield pd.DataFrame({"order": batch["order"], "label": batch["label"], "features": found})
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches) or [pd.DataFrame({"order": [], "label": [], "features": []})])
-        rows = rows.sort_values(["order", "features"], kind="stable")
-        examples = [(np.frombuffer(f, dtype="<u4").astype(np.int64), y)
-                    for f, y in zip(rows["features"], rows["label"])]
-        weights, bias = ftrl(examples, bits)
+        # The features are kept once, as they came; only references to them are sorted.
+        rows = sorted(row for batch in batches for row in zip(batch["order"], batch["features"], batch["label"]))
+        weights, bias = ftrl([(np.frombuffer(found, dtype="<u4"), label) for _, found, label in rows], bits)
         index = np.flatnonzero(weights)
         yield pd.DataFrame({"index": np.append(index, -1), "weight": np.append(weights[index], bias)})
 
