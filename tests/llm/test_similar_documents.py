@@ -99,6 +99,51 @@ def test_long_repeat_is_deleted_though_its_lines_occur_earlier_in_short_runs(spa
     assert all(got[doc] == text for doc, text in docs if doc not in (11, 13))
 
 
+def without_repeats(texts, min_words):
+    """Every run of lines of ``min_words`` is looked up among all runs before it."""
+    seen, kept = set(), {}
+    for doc, text in texts:
+        lines = text.splitlines(keepends=True)
+        at = [i for i, line in enumerate(lines) if line.strip()]
+        deleted = set()
+        for first in range(len(at)):
+            for last in range(first, len(at)):
+                run = tuple(lines[i].strip() for i in at[first:last + 1])
+                if sum(len(line.split()) for line in run) >= min_words:
+                    if run in seen:
+                        deleted.update(range(first, last + 1))
+                    seen.add(run)
+        gone = {at[i] for i in deleted} | {
+            i for k in deleted if k + 1 in deleted for i in range(at[k], at[k + 1])}
+        kept[doc] = "".join(line for i, line in enumerate(lines) if i not in gone), len(gone)
+    return kept
+
+
+def test_deleted_lines_equal_brute_force(spark):
+    rng = random.Random(21)
+    # Made-up lines, few enough to repeat in runs of every length.
+    usual = [" ".join(words(rng, n)) + "\n" for n in (1, 1, 1, 2, 2, 3, 4, 6, 9)] + ["\n"]
+    texts = []
+    for doc in range(150):
+        lines = [rng.choice(usual) if rng.random() < 0.8 else f"{rng.random()}\n" for _ in range(rng.randint(1, 25))]
+        if doc % 3 == 0 and texts:
+            lines[2:2] = rng.choice(texts)[1].splitlines(keepends=True)[1:12]
+        texts.append((doc, "".join(lines)))
+    found = line_dedup.delete_repeated_runs(spark.createDataFrame(texts, "doc_id long, text string"), min_words=8).collect()
+    assert {r.doc_id: (r.text, r.lines_deleted) for r in found} == without_repeats(texts, 8)
+
+
+def test_very_long_text_empty_table_and_clashing_columns(spark):
+    schema = "doc_id long, text string, doc int, runs int, lines int, `row` int, `a.b` int"
+    long = "".join(f"line {i} of a very long text\n" for i in range(20_000))
+    docs = spark.createDataFrame([(1, long, 1, 2, 3, 4, 5), (2, "own words\n" + long, 1, 2, 3, 4, None)], schema)
+    found = {r.doc_id: r for r in line_dedup.delete_repeated_runs(docs).collect()}
+    assert tuple(found[1]) == (1, long, 1, 2, 3, 4, 5, 0)
+    assert tuple(found[2]) == (2, "own words\n", 1, 2, 3, 4, None, 20_000)
+    empty = line_dedup.delete_repeated_runs(spark.createDataFrame([], schema))
+    assert empty.columns == docs.columns + ["lines_deleted"] and empty.count() == 0
+
+
 def test_leaks_verbatim_and_reworded(spark):
     rng = random.Random(7)
     items = [(i, " ".join(words(rng, 30))) for i in range(5)] + [(5, None), (6, "too short"), (7, " ".join(words(rng, 150)))]
