@@ -132,10 +132,10 @@ def _whole_runs(lines: DataFrame, min_words: int) -> DataFrame:
     line_of = F.flatten(F.transform("words", lambda n, i: F.array_repeat(i, n)))
 
     def line(word: Column) -> Column:
-        return F.coalesce(F.get("line_of", word), F.lit(-1))
+        return F.get("line_of", word)
 
-    edges = F.filter(F.sequence(F.lit(0), F.size("line_of") - min_words), lambda t: (
-        (line(t) != line(t - 1)) | (line(t + (min_words - 1)) != line(t + min_words))))
+    edges = F.filter(F.sequence(F.lit(0), F.size("line_of") - min_words), lambda t: ~(
+        line(t).eqNullSafe(line(t - 1)) & line(t + (min_words - 1)).eqNullSafe(line(t + min_words))))
     # Both ends in one number: Spark compares structs pair by pair to make them distinct.
     ends = F.array_distinct(F.transform(edges, lambda t: F.shiftleft(line(t).cast("long"), 32) + line(t + (min_words - 1))))
     runs = F.transform(ends, lambda x: F.struct(F.shiftright(x, 32).cast("int").alias("first"),
