@@ -19,7 +19,7 @@ Documents are ordered by their key. Rules for odd rows: null and empty texts sta
 are; a document whose lines are all deleted keeps its row with an empty text; rows that are
 equal in key and text count as one document and are cut alike; blank lines are never
 compared, and go with the deleted lines around them; a text that is cut loses any U+0001;
-the work on a text grows in proportion to its length; an empty table stays empty.
+very long texts are searched whole; an empty table stays empty.
 """
 
 from __future__ import annotations
