@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.store import sample_below
+
 _WORDS = bytes(32 if chr(i) in string.punctuation + string.digits else i for i in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -79,11 +81,6 @@ def ftrl(examples: list[tuple[np.ndarray, float]], bits: int, passes: int = 4, a
     return final[:size], float(final[size])
 
 
-def sample_below(wanted: int, total: int) -> int:
-    """The largest 63-bit hash that is drawn so that about ``wanted`` of ``total`` rows are."""
-    return ((1 << 63) - 1) * min(wanted, total) // max(total, 1)
-
-
 def fit(labelled: DataFrame, key: str, sample_rows: int = 20_000, bits: int = 20) -> Model:
     """Learn from ``labelled`` (``key``, ``text``, 0/1 ``label``).
 

@@ -4,8 +4,9 @@ Few words make up most of a text. They are counted first, and their counts are s
 task; the many rare words are summed by a shuffle on the word, where no word has many rows.
 
 Words are runs of anything but white space, with A-Z in lower case; the end of a text counts
-as one more word. Rules for odd rows: a null text has only its end; equal rows count once
-each; without training texts every word has a count of 0.
+as one more word. Rules for odd rows: a null text has only its end; repeated rows are all kept
+and counted; without training texts every word has a count of 0; an empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -71,12 +72,15 @@ def _find(words: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def unigram_scores(documents: DataFrame, key: str, trains: str) -> DataFrame:
-    """For each document ``doc`` its ``n_tokens``, ``n_known`` (seen in training),
-    ``train_tokens`` and ``base_score``, the sum of log10((count + 1) / (N + V + 1)).
+    """For each row its ``doc`` (the key), ``text_hash`` (XXH64 of the text), ``n_tokens``,
+    ``n_known`` (seen in training), ``train_tokens`` and ``base_score``, the sum of
+    log10((count + 1) / (N + V + 1)).
 
-    The boolean column ``trains`` marks the training texts. Keys must be unique.
+    The boolean column ``trains`` marks the training texts.
     """
-    rows = documents.select(F.col(key).cast("long").alias("doc"), F.col(trains).alias("trains"), "text")
+    rows = documents.select(
+        F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("doc"),
+        F.xxhash64("text").alias("text_hash"), F.col(trains).alias("trains"), "text")
     common, counts = common_words(rows.where("trains"))
     shared = documents.sparkSession.sparkContext.broadcast((common, counts))
 
@@ -86,33 +90,39 @@ def unigram_scores(documents: DataFrame, key: str, trains: str) -> DataFrame:
         logs = np.log10(count + 1.0)
         for batch in batches:
             words, rows_of, times, sums = [], [], [], []
-            for doc, text in zip(batch["doc"], batch["text"]):
+            for row, text in zip(batch["row"], batch["text"]):
                 hashes = word_hashes(text)
                 at, known = _find(hashes, table)
                 rare, n = np.unique(hashes[~known], return_counts=True)
                 at = at[known]
-                words += [rare, [doc]]
+                words += [rare, [row]]
                 times += [n, [0]]
                 rows_of.append(len(rare) + 1)
                 sums.append((len(hashes) + 1, int((count[at] > 0).sum()), float(logs[at].sum())))
             if not sums:
                 continue
             last = np.cumsum(rows_of) - 1
-            out = pd.DataFrame({"word": np.concatenate(words), "doc": np.repeat(batch["doc"].to_numpy(), rows_of),
+            out = pd.DataFrame({"word": np.concatenate(words), "row": np.repeat(batch["row"].to_numpy(), rows_of),
                                 "n": np.concatenate(times), "trains": np.repeat(batch["trains"].to_numpy(), rows_of)})
-            for name, values in zip(("tokens", "known", "log"), zip(*sums)):
-                column = np.zeros(len(out), dtype=np.float64 if name == "log" else np.int64)
+            tokens, known_words, log = zip(*sums)
+            once = {"tokens": np.array(tokens), "known": np.array(known_words), "log": np.array(log),
+                    "doc": batch["doc"].to_numpy(), "text_hash": batch["text_hash"].to_numpy()}
+            for name, values in once.items():
+                column = np.zeros(len(out), dtype=values.dtype)
                 column[last] = values
                 out[name] = column
             yield out
 
     same = Window.partitionBy("word")
     learned = F.col("trains") & (F.col("n") > 0)
-    counted = (rows.mapInPandas(read, "word long, doc long, n int, trains boolean, tokens long, known long, log double")
+    counted = (rows.mapInPandas(read, "word long, row long, n int, trains boolean, tokens long, known long, log double, "
+                                      "doc long, text_hash long")
                .withColumn("count", F.coalesce(F.sum(F.when(learned, F.col("n"))).over(same), F.lit(0)))
                # Each word adds one to the vocabulary, in equal parts from its training texts.
                .withColumn("texts", F.count(F.when(learned, 1)).over(same)))
-    sums = materialise(counted.groupBy("doc").agg(
+    sums = materialise(counted.groupBy("row").agg(
+        # The row without words of its own, which has the sums, has these too.
+        F.max(F.when(F.col("tokens") > 0, F.col("doc"))).alias("doc"), F.sum("text_hash").alias("text_hash"),
         F.sum("tokens").alias("n_tokens"), F.bool_or("trains").alias("trains"),
         (F.sum("known") + F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0))).alias("known"),
         (F.sum("log") + F.sum(F.col("n") * F.log10(F.col("count") + 1))).alias("log"),
@@ -122,7 +132,7 @@ def unigram_scores(documents: DataFrame, key: str, trains: str) -> DataFrame:
         F.coalesce(F.sum("new_words"), F.lit(0.0))).first()
     vocabulary = int((counts > 0).sum()) + round(rare_words) + (ends > 0)
     return sums.select(
-        "doc", "n_tokens", (F.col("known") + int(ends > 0)).alias("n_known"),
+        "doc", "text_hash", "n_tokens", (F.col("known") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("log") + float(np.log10(ends + 1)) - F.col("n_tokens") * float(np.log10(tokens + vocabulary + 1)))
         .alias("base_score"))

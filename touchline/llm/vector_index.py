@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.store import materialise
+from touchline.llm.store import materialise, sample_below
 
 
 @dataclass(frozen=True)
@@ -81,8 +81,8 @@ def usable_vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
 
 def fit(vectors: DataFrame, centroids: int = 32, sample_rows: int = 20_000, seed: int = 0) -> Codebook:
     """Centroids from about ``sample_rows`` vectors at most, chosen by a hash of their id."""
-    share = min(1.0, sample_rows / max(vectors.count(), 1))
-    sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))).toPandas()
+    drawn = F.shiftrightunsigned(F.xxhash64("id"), 1) <= F.lit(sample_below(sample_rows, vectors.count()))
+    sample = vectors.where(drawn).toPandas()
     if sample.empty:
         return Codebook(np.zeros((1, 0)), np.zeros((1, 0)))
     unit = _unit(_matrix(sample.sort_values("id")["vector"]))
