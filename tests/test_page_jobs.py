@@ -158,3 +158,17 @@ def test_unparseable_and_crawl(pages):
     assert latest[STATS_URL.format("M1")] == (3, 2)
     approx = {r.league: (r.pages, r.approx_matches) for r in cr.fetched_matches_distinct_approx(pages).collect()}
     assert approx == {7: (6, 4)}
+
+
+def test_matches_without_a_page_and_pages_without_a_table(spark):
+    made_up = [
+        (1, 7, "results", "https://wyniki.example.test/liga/x/wyniki/", h(0), RESULTS_OLD),
+        (2, 7, "stats", STATS_URL.format("M1"), h(1), "<html>" + block("Rzuty rożne", "3", "4") + "</html>"),
+        (3, 7, "standings", "https://wyniki.example.test/liga/x/tabela/", h(2), "<html><p>Tabela wkrótce</p></html>"),
+    ]
+    rows = [(page, league, "2025/26", kind, url, at, html) for page, league, kind, url, at, html in made_up]
+    pages = spark.createDataFrame(rows, "page_id long, league long, season string, kind string, url string, "
+                                        "fetched_at timestamp, html string")
+    missing = [r for r in pg.match_page_rejects(pages).collect() if r.match_id == "M2"]
+    assert [(r.reason, r.page_id) for r in missing] == [("no_stats_page", None)]
+    assert [(r.page_id, r.reason, r.bad_pos) for r in pg.standings_page_rejects(pages).collect()] == [(3, "no_table", None)]
