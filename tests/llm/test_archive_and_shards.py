@@ -7,7 +7,7 @@ from math import comb
 import numpy as np
 import pytest
 
-from touchline.llm import shuffling, warc
+from touchline.llm import jobs, shuffling, warc
 
 
 def test_archive_round_trip(spark, tmp_path):
@@ -78,3 +78,15 @@ def test_shards_are_even_gapless_and_mixed(spark):
 
 def test_empty_table_gives_no_shards(spark):
     assert shuffling.shuffle_into_shards(spark.createDataFrame([], "id long"), 4).count() == 0
+
+
+def test_texts_go_through_the_shuffle(spark, tmp_path, monkeypatch):
+    texts = ["one", None, "żółw", "one"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    shuffled = []
+    deal = shuffling.shuffle_into_shards
+    monkeypatch.setattr(shuffling, "shuffle_into_shards", lambda df, n: shuffled.append(deal(df, n)) or shuffled[-1])
+    rows = jobs.shuffle_documents(spark, str(tmp_path), shards=2).collect()
+    assert {r.doc_id: r.text for r in shuffled[0].collect()} == dict(enumerate(texts))
+    assert {r.doc_id: r.size for r in rows} == {0: 11, 1: 8, 2: 15, 3: 11}
+    assert sorted((r.shard, r.slot) for r in rows) == [(0, 0), (0, 1), (1, 0), (1, 1)]

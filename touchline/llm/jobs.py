@@ -32,13 +32,13 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shuffle_documents(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
-    """Deal all documents at random into shards whose row counts differ by one at most."""
-    documents = read(spark, root, "documents").select(
+    """Deal all documents, texts included, at random into shards whose row counts differ by one at
+    most, and list what each slot holds."""
+    shuffled = shuffling.shuffle_into_shards(read(spark, root, "documents"), shards)
+    return shuffled.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
-        F.crc32(F.encode(F.coalesce("text", F.lit("")), "utf-8")).alias("text_crc32"))
-    return shuffling.shuffle_into_shards(documents, shards).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+        F.crc32(F.encode(F.coalesce("text", F.lit("")), "utf-8")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def toxicity_model(spark: SparkSession, root: str) -> toxicity.Model:

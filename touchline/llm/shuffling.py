@@ -65,7 +65,7 @@ def even_sizes(total: int, parts: int) -> list[int]:
     return [total // parts + (i < total % parts) for i in range(parts)]
 
 
-def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, block_rows: int = 1_000_000) -> DataFrame:
+def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, block_rows: int = 100_000) -> DataFrame:
     """``df`` with ``shard`` (0 to ``shards - 1``) and ``slot`` (gapless from 0 in its shard).
 
     Shard sizes differ by one row at most. ``block_rows`` is the mean number of rows in a
