@@ -181,6 +181,17 @@ def test_attention_model_learns_and_windows_score_each_id_once():
     assert scored.tolist() == lengths.tolist()
 
 
+def test_every_id_is_learned_once():
+    texts = [np.arange(100 * i, 100 * i + n) for i, n in enumerate([70, 0, 3, 55])]
+    windows = attention_lm.all_windows(texts, 9)
+    expected = np.concatenate([np.append(t, 9) for t in texts])
+    learned = windows[:, 1:].ravel()
+    repeated = len(learned) - len(expected)
+    assert 0 <= repeated < attention_lm.WINDOW
+    assert (np.delete(learned, np.s_[-attention_lm.WINDOW:-attention_lm.WINDOW + repeated]) == expected).all()
+    assert attention_lm.all_windows([np.array([5])], 9)[0, -3:].tolist() == [9, 5, 9]
+
+
 def test_training_in_tasks_uses_all_texts(spark):
     """Made-up ids: every text counts up from a random id."""
     rng = np.random.default_rng(3)

@@ -7,8 +7,8 @@ class by how often it follows the id before:
 
 Classes group ids that have similar neighbours. Frequencies and classes come from counts over
 all training texts. The attention weights start from windows drawn evenly over all of them;
-then Spark tasks go through every part of the training texts at a fixed rate, each from the
-same start, and their changes are averaged. The model has a fixed size.
+then Spark tasks learn every id of the training texts once, each task from the same start, and
+their changes are averaged. The model has a fixed size.
 
 Long texts are scored in overlapping windows: every window reads ``WINDOW`` ids and scores
 only those that the window before did not, so each id is scored once and, past the start of
@@ -40,8 +40,6 @@ HIDDEN = 48
 CLASSES = 64
 #: Ids with an embedding of their own; the rest share one.
 KNOWN_IDS = 2048
-#: Of so many ids, one window is trained on.
-IDS_PER_WINDOW = 512
 _CHUNK = 128
 
 
@@ -218,6 +216,15 @@ def draw_windows(texts: Iterable[np.ndarray], end_id: int, ids_per_window: float
     return stream[starts[:, None] + np.arange(WINDOW + 1)]
 
 
+def all_windows(texts: Iterable[np.ndarray], end_id: int) -> np.ndarray:
+    """Windows of ``WINDOW + 1`` ids in which every id of ``texts``, with the end id after each text,
+    follows others once; only the last window may repeat some of the window before it."""
+    stream = np.concatenate([[end_id], *(np.append(t, end_id) for t in texts)]).astype(np.int64)
+    stream = np.append(np.full(max(0, WINDOW + 1 - len(stream)), end_id), stream)
+    last = len(stream) - 1 - WINDOW
+    return stream[np.append(np.arange(0, last, WINDOW), last)[:, None] + np.arange(WINDOW + 1)]
+
+
 def _windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Text number and start of every window over texts of these lengths."""
     each = 1 + np.maximum(0, -(-(lengths - WINDOW) // STRIDE))
@@ -291,8 +298,8 @@ def _texts(batch: pd.DataFrame) -> list[np.ndarray]:
 
 
 def train_everywhere(texts: DataFrame, model: Model, batch: int = 64, rate: float = 0.001) -> Model:
-    """``model`` after one pass over all ``texts``: every task trains on its own part from the same
-    start, and the changes are averaged by the number of windows behind them."""
+    """``model`` after one pass over every id of all ``texts``: every task trains on its own part from
+    the same start, and the changes are averaged by the number of windows behind them."""
     names = list(model.weights)
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
@@ -305,10 +312,11 @@ def train_everywhere(texts: DataFrame, model: Model, batch: int = 64, rate: floa
         def drawn() -> Iterator[tuple[np.ndarray, float]]:
             nonlocal seen
             for part in batches:
-                windows = draw_windows(_texts(part), start.end_id, IDS_PER_WINDOW)
-                for at in range(0, len(windows), batch):
-                    seen += len(windows[at:at + batch])
-                    yield windows[at:at + batch], rate
+                for first in range(0, len(part), 256):
+                    windows = all_windows(_texts(part.iloc[first:first + 256]), start.end_id)
+                    for at in range(0, len(windows), batch):
+                        seen += len(windows[at:at + batch])
+                        yield windows[at:at + batch], rate
 
         change = flat(descend(start, drawn()).weights) - flat(start.weights)
         moved = np.flatnonzero(change)
