@@ -1,6 +1,6 @@
 """Page extraction: stored HTML pages to raw text rows.
 
-Each extractor is a ``mapInPandas`` over the pages of one kind: Python workers parse
+Each extractor is a ``mapInArrow`` over the pages of one kind: Python workers parse
 one page at a time and emit raw strings with ``pos``, the element's position in its
 page. Typing and validation happen afterwards in Spark expressions. Only the columns
 an extractor needs are passed in, and pages of other kinds are filtered out before the
@@ -12,11 +12,12 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.functions import html as html_tree
 from touchline.functions.html import Node, first_text, parse
@@ -140,57 +141,69 @@ def has_markup(kind: str, root: Node) -> bool:
     return True
 
 
-def _page_rows(rows_of, schema):
-    names = [f.name for f in schema.fields]
+#: Output rows are handed on in batches of about so many, so that a worker holds few at a time.
+ROWS_AT_ONCE = 2_000
+META = PAGE_COLUMNS[:-1]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for page in pdf.itertuples(index=False):
-                if not isinstance(page.html, str) or not page.html:
-                    continue
-                meta = {"page_id": page.page_id, "league": page.league, "season": page.season,
-                        "fetched_at": page.fetched_at, "url": page.url}
-                for row in rows_of(parse(page.html)):
-                    out.append({**meta, **row})
-            yield pd.DataFrame(out, columns=names)
 
-    return run
+def _page_rows(rows_of):
+    """The rows that ``rows_of`` finds in a page's tree; none for pages with NULL or empty html."""
+    def rows(page: dict) -> list[dict]:
+        if not page["html"]:
+            return []
+        root = parse(page["html"])
+        found = rows_of(root)
+        root.discard()
+        return found
+
+    return rows
 
 
-def _per_page(page_of, schema, empty: dict):
+def _per_page(page_of, empty: dict):
     """One output row per page; pages with NULL or empty html get ``empty``."""
-    names = [f.name for f in schema.fields]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for page in pdf.itertuples(index=False):
-                meta = {"page_id": page.page_id, "league": page.league, "season": page.season,
-                        "fetched_at": page.fetched_at, "url": page.url}
-                usable = isinstance(page.html, str) and bool(page.html)
-                out.append({**meta, **(page_of(parse(page.html)) if usable else empty),
-                            "has_html": usable})
-            yield pd.DataFrame(out, columns=names)
+    def rows(page: dict) -> list[dict]:
+        found = _page_rows(lambda root: [page_of(root)])(page)
+        return [{**(found[0] if found else empty), "has_html": bool(found)}]
+
+    return rows
+
+
+def in_small_batches(rows_of_page, arrow: pa.Schema):
+    """Arrow batches of the rows that ``rows_of_page`` gives for each page of Arrow batches."""
+    own = [name for name in arrow.names if name not in META]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = {name: [] for name in arrow.names}
+        for batch in batches:
+            for at in range(len(batch)):
+                page = batch.slice(at, 1).to_pylist()[0]
+                rows = rows_of_page(page)
+                for name in META:
+                    columns[name] += [page[name]] * len(rows)
+                for name in own:
+                    columns[name] += [row[name] for row in rows]
+                if len(columns["page_id"]) >= ROWS_AT_ONCE:
+                    yield pa.RecordBatch.from_pydict(columns, arrow)
+                    columns = {name: [] for name in arrow.names}
+        yield pa.RecordBatch.from_pydict(columns, arrow)
 
     return run
 
 
-def _parsed(source: DataFrame, run, schema: T.StructType) -> DataFrame:
-    """Run ``run`` over ``source``, spread by page.
+def _parsed(source: DataFrame, rows_of_page, schema: T.StructType) -> DataFrame:
+    """The rows that ``rows_of_page`` gives for each page of ``source``, spread by page.
 
-    Parsing costs far more than moving a page, so pages are dealt out by ``page_id``
-    whatever the scan's splits are; streams keep their micro-batch partitioning. The
-    number of parts is given, as adaptive execution would join parts that are small in
-    bytes but long to parse. The fetch time crosses to Python as microseconds, which no
-    time zone can change.
+    Parsing costs more than moving a page, so pages are dealt out by ``page_id`` whatever
+    the scan's splits or a stream's files are. The number of parts is given, as adaptive
+    execution would join parts that are small in bytes but long to parse. The fetch time
+    crosses to Python as microseconds, which no time zone can change.
     """
     parts = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = source if source.isStreaming else source.repartition(parts, "page_id")
-    numbers = spread.withColumn("fetched_at", F.unix_micros("fetched_at"))
+    numbers = source.repartition(parts, "page_id").withColumn("fetched_at", F.unix_micros("fetched_at"))
     as_numbers = T.StructType([T.StructField(f.name, T.LongType()) if f.name == "fetched_at" else f
                                for f in schema.fields])
-    return numbers.mapInPandas(run, as_numbers).withColumn("fetched_at", F.timestamp_micros("fetched_at"))
+    run = in_small_batches(rows_of_page, to_arrow_schema(as_numbers))
+    return numbers.mapInArrow(run, as_numbers).withColumn("fetched_at", F.timestamp_micros("fetched_at"))
 
 
 def _source(pages: DataFrame, kind: str) -> DataFrame:
@@ -198,7 +211,7 @@ def _source(pages: DataFrame, kind: str) -> DataFrame:
 
 
 def _extract(pages: DataFrame, kind: str, rows_of, schema) -> DataFrame:
-    return _parsed(_source(pages, kind), _page_rows(rows_of, schema), schema)
+    return _parsed(_source(pages, kind), _page_rows(rows_of), schema)
 
 
 def extract_results(pages: DataFrame) -> DataFrame:
@@ -208,7 +221,7 @@ def extract_results(pages: DataFrame) -> DataFrame:
 
 def extract_stats_with(pages: DataFrame, page_of, schema: T.StructType, empty: dict) -> DataFrame:
     """One row per statistics page with what ``page_of`` finds in its tree."""
-    return _parsed(_source(pages, "stats"), _per_page(page_of, schema, empty), schema)
+    return _parsed(_source(pages, "stats"), _per_page(page_of, empty), schema)
 
 
 def extract_stat_pages(pages: DataFrame) -> DataFrame:
@@ -219,7 +232,7 @@ def extract_stat_pages(pages: DataFrame) -> DataFrame:
 def extract_standings_pages(pages: DataFrame) -> DataFrame:
     """One row per league-table page: ``has_html``, ``has_body`` and its raw rows."""
     return _parsed(_source(pages, "standings"), _per_page(
-        standings_page, STANDINGS_SCHEMA, {"has_body": False, "rows": []}), STANDINGS_SCHEMA)
+        standings_page, {"has_body": False, "rows": []}), STANDINGS_SCHEMA)
 
 
 def extract_market_values(pages: DataFrame) -> DataFrame:
@@ -230,26 +243,19 @@ def extract_market_values(pages: DataFrame) -> DataFrame:
 def extract_value_pages(pages: DataFrame) -> DataFrame:
     """One row per squad-value page: ``has_html``, ``has_table`` and its raw rows."""
     return _parsed(_source(pages, "values"), _per_page(
-        values_page, VALUE_PAGES_SCHEMA, {"has_table": False, "rows": []}), VALUE_PAGES_SCHEMA)
-
-
-def _probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = [f.name for f in PROBE_SCHEMA.fields]
-    for pdf in batches:
-        out = []
-        for page in pdf.itertuples(index=False):
-            if not isinstance(page.html, str):
-                reason = "null_html"
-            elif not page.html.strip():
-                reason = "empty_html"
-            elif not has_markup(page.kind, parse(page.html)):
-                reason = "no_markup"
-            else:
-                reason = None
-            out.append({"page_id": page.page_id, "league": page.league, "season": page.season,
-                        "fetched_at": page.fetched_at, "url": page.url, "kind": page.kind,
-                        "reason": reason})
-        yield pd.DataFrame(out, columns=names)
+        values_page, {"has_table": False, "rows": []}), VALUE_PAGES_SCHEMA)
+
+
+def _probe(page: dict) -> list[dict]:
+    if page["html"] is None:
+        reason = "null_html"
+    elif not page["html"].strip():
+        reason = "empty_html"
+    else:
+        root = parse(page["html"])
+        reason = None if has_markup(page["kind"], root) else "no_markup"
+        root.discard()
+    return [{"kind": page["kind"], "reason": reason}]
 
 
 def probe_pages(pages: DataFrame) -> DataFrame:
