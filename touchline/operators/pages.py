@@ -137,6 +137,12 @@ def stat_blocks(pages: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["page_id", "pos"])
 
 
+def evaluated_once(columns: list[Column]) -> Column:
+    """``columns`` as generated ones: Spark puts a plain column's expression in every place that reads
+    it, and evaluates it anew in each."""
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def page_pivot(stat_pages: DataFrame) -> DataFrame:
     """Page-local pivot of extracted statistics pages: for each wanted label, the home
     and away text of its last block on the page (blocks are in document order).
@@ -145,14 +151,12 @@ def page_pivot(stat_pages: DataFrame) -> DataFrame:
     def labelled(label: str):
         return lambda b: b["label"] == F.lit(label)
 
-    cols = []
-    for label, stem in WANTED_STATS:
-        hits = F.filter("blocks", labelled(label))
-        last = F.get(hits, F.size(hits) - 1)
-        cols += [last["home_value"].alias(f"{stem}_home"), last["away_value"].alias(f"{stem}_away")]
-    return stat_pages.filter(F.col("has_label")).select(
+    last = [F.try_element_at(F.filter("blocks", labelled(label)), F.lit(-1)).alias(stem) for label, stem in WANTED_STATS]
+    found = stat_pages.filter(F.col("has_label")).select(
         "page_id", "league", "season", stats_match_id(F.col("url")).alias("match_id"), "fetched_at",
-        *cols)
+        evaluated_once(last))
+    return found.select(*found.columns[:5], *[
+        F.col(stem)[f"{side}_value"].alias(f"{stem}_{side}") for _, stem in WANTED_STATS for side in ("home", "away")])
 
 
 def match_stat_pivot(pages: DataFrame) -> DataFrame:
@@ -174,13 +178,13 @@ def typed_stats(pivot: DataFrame) -> DataFrame:
                 typed[c] = decimal_or_null(F.coalesce(F.col(c), F.lit("0")))
             else:
                 typed[c] = int_or_null(F.coalesce(F.col(c), F.lit("0")))
+    keep = [c for c in pivot.columns if c not in typed]
+    read = pivot.select(*keep, evaluated_once([expr.alias(c) for c, expr in typed.items()]))
     valid = F.lit(True)
-    for c, expr in typed.items():
+    for c in typed:
         if not c.startswith("possession"):
-            valid = valid & expr.isNotNull()
-    keep = [c for c in pivot.columns if c not in typed]
-    return pivot.select(*keep, valid.alias("valid"),
-                        *[F.when(valid, expr).alias(c) for c, expr in typed.items()])
+            valid = valid & F.col(c).isNotNull()
+    return read.select(*keep, valid.alias("valid"), *[F.when(valid, F.col(c)).alias(c) for c in typed])
 
 
 def typed_stat_snapshots(pages: DataFrame) -> DataFrame:
