@@ -2,11 +2,13 @@
 restarted query counts nothing twice."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from touchline.operators import pages as pg
+from touchline.operators.extract import extract_stat_pages
 from touchline.plans import ingest
 from touchline.sources.tables import read_table, scan_table, to_stored_layout
 from touchline.sources.schemas import MATCH_STATS
@@ -120,3 +122,14 @@ def test_batch_ingest_is_idempotent(spark, odd_root, tmp_path):
     assert scan_table(spark, copy, MATCH_STATS).count() == after_first
     stored = scan_table(spark, copy, MATCH_STATS)
     assert stored.select("rid").distinct().count() == after_first
+
+
+def test_batches_are_parsed_in_no_more_tasks_than_keep_all_cores_busy(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        parsed = extract_stat_pages(sp.page_stream(spark, str(tmp_path)))
+        plan = parsed._jdf.queryExecution().analyzed().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert re.search(r"RepartitionByExpression \[page_id#\d+L?\], (\d+)", plan)[1] == str(4 * spark.sparkContext.defaultParallelism)

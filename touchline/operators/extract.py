@@ -199,6 +199,9 @@ def _parsed(source: DataFrame, rows_of_page, schema: T.StructType) -> DataFrame:
     crosses to Python as microseconds, which no time zone can change.
     """
     parts = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if source.isStreaming:
+        # Each batch of a stream pays for its tasks anew: no more of them than keep all cores busy.
+        parts = min(parts, 4 * source.sparkSession.sparkContext.defaultParallelism)
     numbers = source.repartition(parts, "page_id").withColumn("fetched_at", F.unix_micros("fetched_at"))
     as_numbers = T.StructType([T.StructField(f.name, T.LongType()) if f.name == "fetched_at" else f
                                for f in schema.fields])

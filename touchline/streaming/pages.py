@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.operators import pages as pg
 from touchline.operators.extract import extract_results, extract_standings_pages, extract_stat_pages
 from touchline.sources.schemas import WEB_PAGES
-from touchline.session import cut_lineage
+from touchline.session import cut_lineage, work_path
 from touchline.sources.tables import utc_instant
 from touchline.streaming import upsert_log
 
@@ -204,9 +204,12 @@ def _match_sink(table: str, stored_matches: DataFrame, compact_every: int):
     top_stored = cut_lineage(stored_matches.groupBy("league", "season").agg(F.max("id").alias("_s")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The batch comes out of stateful work and is read several times below.
-        batch = cut_lineage(batch)
+        # The batch comes out of stateful work and is read several times below. A stream's own session
+        # has no adaptive execution, so the small joins below run in the session of the stored table.
+        spark = stored_matches.sparkSession
+        stored_batch = work_path(spark, "match_batches")
+        batch.write.parquet(stored_batch)
+        batch = spark.read.schema(batch.schema).parquet(stored_batch)
         # Only the batch's league seasons matter (ids are per league season); the semi
         # join is pushed below the latest-row aggregation, so untouched keys are skipped.
         seasons = batch.select("league", "season").distinct()
