@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 from math import comb
 
 import numpy as np
@@ -90,3 +91,10 @@ def test_texts_go_through_the_shuffle(spark, tmp_path, monkeypatch):
     assert {r.doc_id: r.text for r in shuffled[0].collect()} == dict(enumerate(texts))
     assert {r.doc_id: r.size for r in rows} == {0: 11, 1: 8, 2: 15, 3: 11}
     assert sorted((r.shard, r.slot) for r in rows) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+
+
+def test_rows_are_moved_once(spark, capsys):
+    rows = spark.createDataFrame([(1, "one"), (2, "two")], "id long, text string")
+    shuffling.shuffle_into_shards(rows, 2).explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert moved and sum("text#" in columns for columns in moved) <= 1

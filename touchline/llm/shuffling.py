@@ -3,7 +3,8 @@
 The rows of every input partition are counted, and a hypergeometric communication matrix
 says how many rows each partition sends to each shard, so that shard sizes come out exact
 and every arrangement is equally likely. Rows are permuted inside their partition, sent to
-the shards that the matrix gives them, and permuted again there.
+the shards that the matrix gives them, and permuted again there. Row numbers alone go through
+these steps; the rows themselves, which may be long, are moved once, to meet their places.
 
 The second permutation works on random blocks of a shard, each small enough for one task,
 so shards may be far larger than an executor. Rules for odd rows: keys may be null or repeated and rows may be
@@ -88,7 +89,7 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, block_rows: i
         return F.xxhash64(F.lit(seed), F.lit(step), "_row")
 
     local = Window.partitionBy("_part").orderBy(draw("send"), "_row")
-    sent = (rows.withColumn("_rank", F.row_number().over(local))
+    sent = (rows.select("_part", "_row").withColumn("_rank", F.row_number().over(local))
             .join(F.broadcast(cuts), "_part")
             .withColumn("shard", F.size(F.filter("_ends", lambda end: end < F.col("_rank"))))
             .drop("_ends", "_rank", "_part"))
@@ -100,7 +101,7 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, block_rows: i
     starts = (dealt.groupBy("shard", "_block").agg(F.count("*").alias("_n"))
               .select("shard", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
     inside = Window.partitionBy("shard", "_block").orderBy(draw("receive"), "_row")
-    return (dealt.withColumn("_at", F.row_number().over(inside))
-            .join(starts, ["shard", "_block"])
-            .withColumn("slot", (F.col("_start") + F.col("_at") - 1).cast("long"))
-            .drop("_block", "_at", "_start", "_row"))
+    places = (dealt.withColumn("_at", F.row_number().over(inside))
+              .join(starts, ["shard", "_block"])
+              .select("_row", "shard", (F.col("_start") + F.col("_at") - 1).cast("long").alias("slot")))
+    return rows.drop("_part").join(places, "_row").drop("_row")
