@@ -135,3 +135,34 @@ def test_both_parsers_give_the_same_tree(page):
 def test_plain_markup_needs_no_slow_parser(monkeypatch):
     monkeypatch.setattr(html, "parse_any", None)
     assert [parse(page).tag for page in PLAIN] == ["#document"] * 3
+
+
+# Markup with "<" or ">" inside a tag, comment or script, made up for the test.
+LONG = [
+    "before > it<p title='a > b < c' class=\"x\">one</p> two <i>three</i>",
+    "<!-- <p>no</p> -->a<!----x-->b<p>c</p>",
+    "<style>p > a {}</style>x<script type='a'>if (a < b && b > c) go('<p>')</script>y<b>z</b>",
+    "<table><tr><td>1<td/>2<td>3</table><title>t</title><br/>end",
+    "<!DOCTYPE html>\n<P>a</P><p>b < c</p>", "<p>a</p", "<p><a href='x>y</p>", "</#document>text", "", "only > text &amp; more",
+]
+
+
+@pytest.mark.parametrize("page", LONG)
+def test_long_pieces_give_the_same_tree(page):
+    assert tree(parse(page)) == tree(html.parse_any(page))
+
+
+def test_tags_written_alike_are_read_once():
+    pages = [parse(f"<p class='a b'>{n}</p><p class='a b'>x</p>") for n in range(2)]
+    tags = {id(node.start) for page in pages for node in page.find_all(cls="a")}
+    assert len(tags) == 1
+    assert [page.find(cls="b").text() for page in pages] == ["0", "1"]
+
+
+def test_only_so_many_tags_are_remembered(monkeypatch):
+    known = html._KnownTags()
+    monkeypatch.setattr(html, "_KNOWN_TAGS", known)
+    monkeypatch.setattr(html._KnownTags, "MOST", 10)
+    root = parse("".join(f"<a href='{n}'>{n}</a>" for n in range(100)) + f"<a href='{'x' * 1000}'></a>")
+    assert [a.attrs["href"] for a in root.find_all("a")][:100] == [str(n) for n in range(100)]
+    assert len(known) <= 10 and max(map(len, known)) < 1000

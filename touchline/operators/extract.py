@@ -143,6 +143,8 @@ def has_markup(kind: str, root: Node) -> bool:
 
 #: Output rows are handed on in batches of about so many, so that a worker holds few at a time.
 ROWS_AT_ONCE = 2_000
+#: Pages are taken out of Arrow so many at a time: one by one takes four times as long, all at once more memory.
+PAGES_AT_ONCE = 20
 META = PAGE_COLUMNS[:-1]
 
 
@@ -175,16 +177,16 @@ def in_small_batches(rows_of_page, arrow: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = {name: [] for name in arrow.names}
         for batch in batches:
-            for at in range(len(batch)):
-                page = batch.slice(at, 1).to_pylist()[0]
-                rows = rows_of_page(page)
-                for name in META:
-                    columns[name] += [page[name]] * len(rows)
-                for name in own:
-                    columns[name] += [row[name] for row in rows]
-                if len(columns["page_id"]) >= ROWS_AT_ONCE:
-                    yield pa.RecordBatch.from_pydict(columns, arrow)
-                    columns = {name: [] for name in arrow.names}
+            for at in range(0, len(batch), PAGES_AT_ONCE):
+                for page in batch.slice(at, PAGES_AT_ONCE).to_pylist():
+                    rows = rows_of_page(page)
+                    for name in META:
+                        columns[name] += [page[name]] * len(rows)
+                    for name in own:
+                        columns[name] += [row[name] for row in rows]
+                    if len(columns["page_id"]) >= ROWS_AT_ONCE:
+                        yield pa.RecordBatch.from_pydict(columns, arrow)
+                        columns = {name: [] for name in arrow.names}
         yield pa.RecordBatch.from_pydict(columns, arrow)
 
     return run
