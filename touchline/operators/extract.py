@@ -143,7 +143,7 @@ def has_markup(kind: str, root: Node) -> bool:
 
 #: Output rows are handed on in batches of about so many, so that a worker holds few at a time.
 ROWS_AT_ONCE = 2_000
-#: Pages are taken out of Arrow so many at a time: one by one takes four times as long, all at once more memory.
+#: Pages are taken out of Arrow so many at a time: one by one takes longer, all at once more memory.
 PAGES_AT_ONCE = 20
 META = PAGE_COLUMNS[:-1]
 
